@@ -247,3 +247,100 @@ FROM pairs p JOIN job_signatures a ON a.doc_id = p.doc_a JOIN job_signatures b O
 
 DEDUP_DELIVERIES_SQL = """
 SELECT DISTINCT event_id, doc_id, host, text, event_time, arrival_time FROM doc_arrivals"""
+
+LATEST_DOCUMENT_VERSIONS_SQL = """
+WITH v AS (
+  SELECT doc_id, host, text, fetched_at AS updated_at, 'corpus' AS source, 0 AS rank, NULL::BIGINT AS event_id
+  FROM corpus_docs
+  UNION ALL
+  SELECT DISTINCT doc_id, host, text, event_time, 'arrival', 1, event_id FROM doc_arrivals WHERE text IS NOT NULL
+)
+SELECT doc_id, host, text, updated_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY updated_at DESC, rank DESC, event_id DESC NULLS LAST) AS n
+  FROM v
+) WHERE n = 1"""
+
+STREAM_EXACT_COPY_FLAGS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_time, text FROM doc_arrivals),
+f AS (
+  SELECT event_id, CASE WHEN text IS NULL THEN event_id
+                        ELSE first_value(event_id) OVER (PARTITION BY text ORDER BY event_time, event_id) END AS first_event
+  FROM e
+)
+SELECT event_id, first_event, first_event <> event_id AS is_copy FROM f"""
+
+ARRIVALS_PER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT event_id, doc_id, event_time, arrival_time FROM doc_arrivals)
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS events, count(DISTINCT doc_id) AS documents,
+       sum(CASE WHEN arrival_time > event_time + INTERVAL 1 HOUR THEN 1 ELSE 0 END)::BIGINT AS late_events
+FROM e GROUP BY 1"""
+
+# Arrival events signed with the job chain: the corpus chain over a table of
+# signable distinct events, keyed by event_id.
+_EVENT_CHAIN = tuple(
+    part.replace("corpus_docs", "ev_docs").replace("job_", "ev_").replace("coef AS", "ev_coef AS")
+    .replace("CROSS JOIN coef", "CROSS JOIN ev_coef")
+    for part in (_JOB_TOKENS, _JOB_SHINGLES, _JOB_HASHES, _JOB_SIGNATURES, _JOB_BANDS)
+)
+
+STREAM_NEAR_DUPLICATE_ARRIVALS_SQL = _with(
+    *_JOB_SIGNATURE_CHAIN,
+    _JOB_BANDS,
+    "\nev_all AS (SELECT DISTINCT event_id AS doc_id, doc_id AS owner, text FROM doc_arrivals)",
+    "\nev_docs AS (SELECT doc_id, text FROM ev_all)",
+    *_EVENT_CHAIN,
+) + """,
+signable AS (SELECT t.doc_id AS event_id, a.owner FROM ev_tokens t JOIN ev_all a USING (doc_id) WHERE len(t.tokens) >= 3)
+SELECT s.event_id, s.owner AS doc_id,
+       (SELECT min(j.doc_id) FROM ev_bands e JOIN job_bands j ON j.band_idx = e.band_idx AND j.band = e.band
+        WHERE e.doc_id = s.event_id AND j.doc_id <> s.owner) AS match
+FROM signable s"""
+
+# Clusters of linked corpus documents, from the job's candidate edges.
+_EDGE_COMPONENTS = """
+RECURSIVE sym AS (SELECT src AS a, dst AS b FROM job_edges UNION SELECT dst, src FROM job_edges),
+reach(node, label) AS (
+  SELECT a, a FROM sym
+  UNION SELECT sym.b, reach.label FROM reach JOIN sym ON sym.a = reach.node WHERE reach.label < sym.b
+),
+doc_labels AS (SELECT node, min(label) AS component FROM reach GROUP BY node)"""
+
+_JOB_CLUSTER_CHAIN = ("RECURSIVE " + _JOB_TOKENS.lstrip(), _JOB_SHINGLES, _JOB_HASHES, _JOB_SIGNATURES, _JOB_BANDS,
+                      _JOB_EDGES, _EDGE_COMPONENTS.replace("RECURSIVE ", ""))
+
+NEAR_DUPLICATE_CLUSTERS_DOCS_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT component, list(node ORDER BY node) AS members FROM doc_labels WHERE node <> component GROUP BY component"""
+
+DOCUMENT_CLUSTER_LABELS_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT d.doc_id, coalesce(l.component, d.doc_id) AS component, coalesce(l.component, d.doc_id) <> d.doc_id AS is_duplicate
+FROM corpus_docs d LEFT JOIN doc_labels l ON l.node = d.doc_id"""
+
+CLUSTER_SIZE_DISTRIBUTION_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT size, count(*) AS clusters FROM (SELECT component, count(*) AS size FROM doc_labels GROUP BY component)
+GROUP BY size"""
+
+CLUSTER_TEXTS_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT l.component, l.node AS doc_id, l.node = l.component AS is_root, d.text
+FROM doc_labels l JOIN corpus_docs d ON d.doc_id = l.node"""
+
+# Skip-short variant: only documents with at least 3 tokens enter banding.
+_SKIP_SHORT_CHAIN = tuple(
+    part.replace(
+        "FROM job_signatures CROSS JOIN range(10) AS r(i)",
+        "FROM job_signatures CROSS JOIN range(10) AS r(i)\n  WHERE doc_id IN (SELECT doc_id FROM job_tokens WHERE len(tokens) >= 3)",
+    )
+    for part in _JOB_CLUSTER_CHAIN
+)
+
+NEAR_DUPLICATE_CLUSTERS_SKIP_SHORT_SQL = _with(*_SKIP_SHORT_CHAIN) + """
+SELECT component, list(node ORDER BY node) AS members FROM doc_labels WHERE node <> component GROUP BY component"""
+
+DUPLICATE_RATE_BY_HOST_SQL = _with(*_SKIP_SHORT_CHAIN) + """
+SELECT d.host, count(*) AS documents, count(l.node) AS duplicates, count(l.node) / count(*) AS rate
+FROM corpus_docs d LEFT JOIN (SELECT node FROM doc_labels WHERE node <> component) l ON l.node = d.doc_id
+GROUP BY d.host"""
+
+DUPLICATE_RATE_BY_LANG_SQL = DUPLICATE_RATE_BY_HOST_SQL.replace("d.host", "d.lang")
+
+DEDUPLICATED_CORPUS_SQL = _with(*_SKIP_SHORT_CHAIN) + """
+SELECT * FROM corpus_docs WHERE doc_id NOT IN (SELECT node FROM doc_labels WHERE node <> component)"""
