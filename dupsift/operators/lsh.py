@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dupsift.config import MinHashSettings, auto_band_layout
 from dupsift.functions.hashing import to_signed32
+from dupsift.session import reliable
 
 _LOW32 = (1 << 32) - 1
 
@@ -134,9 +135,17 @@ def candidate_edges(
     A bucket of k documents yields k - 1 edges; two non-minimum members get
     no edge from it. ``band_rows`` is read several times, so pass a
     materialised table (see ``dupsift.session.reliable``).
+
+    The join of member rows to bucket minimums is keyed on the bucket; a hot
+    bucket would put all its members in one task, so buckets with at least
+    ``hot_bucket_rows`` members are joined map-side against a broadcast of
+    their keys instead. There are at most ``band rows / hot_bucket_rows`` of
+    them, and their count is checked against ``max_hot_buckets`` first.
     """
     keys = ["band_idx", *key_columns(rows)]
-    multi = bucket_stats(band_rows, rows, id_col).where(F.col("size") >= 2)
+    # Only buckets of two or more documents make edges; they are written once
+    # and read both for the hot-bucket check and for the joins.
+    multi = reliable(bucket_stats(band_rows, rows, id_col).where(F.col("size") >= 2))
     hot = multi.where(F.col("size") >= hot_bucket_rows).select(*keys, "min_id")
     # At most (band rows / hot_bucket_rows) buckets can be hot; check before broadcasting.
     n_hot = hot.limit(max_hot_buckets + 1).count()

@@ -76,11 +76,12 @@ def signature_slots(
     become the placeholder and ``n_shingles`` is 0.
     """
     h = F.col("hash")
-    values = hashes.select(
-        F.col(id_col), *[slot_value(h, a, b, settings).alias(f"_v{i}") for i, (a, b) in enumerate(coefficients)]
-    )
-    mins = values.groupBy(id_col).agg(
-        F.count("_v0").alias("n_shingles"), *[F.min(f"_v{i}").alias(f"_m{i}") for i in range(len(coefficients))]
+    # Each slot expression sits inside its own min(): the aggregate's generated
+    # code is split per function, which keeps every method small enough for the
+    # JIT compiler (one fused projection of all slots would not be).
+    mins = hashes.groupBy(id_col).agg(
+        F.count("hash").alias("n_shingles"),
+        *[F.min(slot_value(h, a, b, settings)).alias(f"_m{i}") for i, (a, b) in enumerate(coefficients)],
     )
     return mins.select(
         F.col(id_col),

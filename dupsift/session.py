@@ -1,10 +1,10 @@
 """Session helpers: reliable materialisation and the shared work folder.
 
-Iterative and multi-use intermediate results are cut from their lineage with
-``DataFrame.checkpoint()``, which writes to the shared folder named by the
-session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), so a
-lost executor never forces a recomputation from the raw corpus. Jobs that
-write tables create a fresh sub-folder of that same shared folder.
+Iterative and multi-use intermediate results are written as Parquet tables
+into the shared folder named by the session (``spark.checkpoint.dir`` or
+``SparkContext.setCheckpointDir``) and read back, which cuts their lineage:
+a lost executor never forces a recomputation from the raw corpus. Jobs that
+write tables create fresh sub-folders of that same shared folder.
 """
 
 from __future__ import annotations
@@ -38,9 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
+    return a DataFrame that reads it back, cutting the lineage.
+
+    Unlike an eager ``checkpoint()``, which computes its input once to count
+    it and again to write it, the table is computed exactly once; Parquet
+    also stores it compressed and columnar.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
