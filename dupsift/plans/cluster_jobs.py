@@ -10,7 +10,7 @@ from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.review import cluster_members, cluster_texts as cluster_texts_op
 from dupsift.operators.similarity import pair_jaccard, shingle_sets
 from dupsift.plans.dedup import NearDuplicates, find_near_duplicates, label_every_document
-from dupsift.session import new_work_dir
+from dupsift.session import new_work_dir, reliable
 from dupsift.sources.tables import coefficients, read_table
 
 SKIP_SHORT = JOB.with_(short_docs="skip")
@@ -120,6 +120,6 @@ def verified_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold:
     similarity reaches ``threshold``."""
     docs = _corpus(spark, tables_dir)
     run = find_near_duplicates(docs, coefficients(spark, tables_dir), JOB, with_components=False)
-    scored = pair_jaccard(run.edges, shingle_sets(docs, JOB))
+    scored = pair_jaccard(run.edges, reliable(shingle_sets(docs, JOB)))
     kept = scored.where(F.col("jaccard") >= F.lit(threshold)).select("src", "dst")
     return group_clusters(connected_components(kept))

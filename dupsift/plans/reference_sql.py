@@ -344,3 +344,131 @@ DUPLICATE_RATE_BY_LANG_SQL = DUPLICATE_RATE_BY_HOST_SQL.replace("d.host", "d.lan
 
 DEDUPLICATED_CORPUS_SQL = _with(*_SKIP_SHORT_CHAIN) + """
 SELECT * FROM corpus_docs WHERE doc_id NOT IN (SELECT node FROM doc_labels WHERE node <> component)"""
+
+# Distinct job shingles per signable document, for exact Jaccard similarity.
+_JOB_SHINGLE_SETS = """
+job_sets AS (SELECT doc_id, list_distinct(list(shingle)) AS s FROM job_shingles GROUP BY doc_id)"""
+
+
+def _jaccard(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN 0.0 ELSE "
+        f"len(list_intersect(coalesce({a}, []), coalesce({b}, [])))::DOUBLE / "
+        f"(len(coalesce({a}, [])) + len(coalesce({b}, [])) - len(list_intersect(coalesce({a}, []), coalesce({b}, [])))) END"
+    )
+
+
+SHINGLE_JACCARD_CANDIDATES_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS, _JOB_EDGES, _JOB_SHINGLE_SETS) + f"""
+SELECT e.src, e.dst, {_jaccard("a.s", "b.s")} AS jaccard
+FROM job_edges e LEFT JOIN job_sets a ON a.doc_id = e.src LEFT JOIN job_sets b ON b.doc_id = e.dst"""
+
+MINHASH_ESTIMATE_ERROR_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS, _JOB_EDGES, _JOB_SHINGLE_SETS) + f""",
+scored AS (
+  SELECT abs(len(list_filter(list_zip(sa.signature, sb.signature), lambda x: x[1] = x[2])) / 32.0
+             - {_jaccard("a.s", "b.s")}) AS err
+  FROM job_edges e JOIN job_sets a ON a.doc_id = e.src JOIN job_sets b ON b.doc_id = e.dst
+  JOIN job_signatures sa ON sa.doc_id = e.src JOIN job_signatures sb ON sb.doc_id = e.dst
+)
+SELECT count(*) AS pairs, avg(err) AS mean_abs_error, max(err) AS max_abs_error FROM scored"""
+
+_KNOWN_PAIRS = """
+known_pairs AS (
+  SELECT DISTINCT least(doc_a, doc_b) AS doc_a, greatest(doc_a, doc_b) AS doc_b FROM pair_judgments
+  WHERE doc_a <> doc_b
+    AND doc_a IN (SELECT doc_id FROM corpus_docs) AND doc_b IN (SELECT doc_id FROM corpus_docs)
+)"""
+
+LSH_RECALL_BY_SIMILARITY_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS, _JOB_SHINGLE_SETS, _KNOWN_PAIRS) + f""",
+scored AS (
+  SELECT floor(10 * {_jaccard("a.s", "b.s")}) / 10 AS bin,
+         EXISTS (SELECT 1 FROM job_bands x JOIN job_bands y ON x.band_idx = y.band_idx AND x.band = y.band
+                 WHERE x.doc_id = p.doc_a AND y.doc_id = p.doc_b) AS candidate
+  FROM known_pairs p JOIN job_sets a ON a.doc_id = p.doc_a JOIN job_sets b ON b.doc_id = p.doc_b
+)
+SELECT bin::DOUBLE AS bin, count(*) AS pairs, sum(candidate::INT)::BIGINT AS candidates,
+       sum(candidate::INT) / count(*) AS rate,
+       CASE WHEN bin >= 1.0 THEN 1.0 ELSE 1 - pow(1 - pow(bin + 0.05, 3), 10) END AS expected
+FROM scored GROUP BY bin"""
+
+_MAJORITY_PAIRS = """
+majority AS (
+  SELECT least(doc_a, doc_b) AS doc_a, greatest(doc_a, doc_b) AS doc_b,
+         CASE WHEN 2 * sum(label) > count(*) THEN 1 WHEN 2 * sum(label) < count(*) THEN 0 END AS label
+  FROM (SELECT DISTINCT * FROM pair_judgments WHERE label IS NOT NULL) GROUP BY 1, 2
+),
+scored_pairs AS (
+  SELECT * FROM majority WHERE label IS NOT NULL AND doc_a <> doc_b
+    AND doc_a IN (SELECT doc_id FROM corpus_docs) AND doc_b IN (SELECT doc_id FROM corpus_docs)
+)"""
+
+JUDGED_PAIR_EVALUATION_SQL = _with(*_JOB_CLUSTER_CHAIN, _MAJORITY_PAIRS) + """,
+predicted AS (
+  SELECT p.label, coalesce(la.component, p.doc_a) = coalesce(lb.component, p.doc_b) AS same
+  FROM scored_pairs p LEFT JOIN doc_labels la ON la.node = p.doc_a LEFT JOIN doc_labels lb ON lb.node = p.doc_b
+),
+c AS (
+  SELECT coalesce(sum(CASE WHEN same AND label = 1 THEN 1 ELSE 0 END), 0)::BIGINT AS tp,
+         coalesce(sum(CASE WHEN same AND label = 0 THEN 1 ELSE 0 END), 0)::BIGINT AS fp,
+         coalesce(sum(CASE WHEN NOT same AND label = 1 THEN 1 ELSE 0 END), 0)::BIGINT AS fn,
+         coalesce(sum(CASE WHEN NOT same AND label = 0 THEN 1 ELSE 0 END), 0)::BIGINT AS tn
+  FROM predicted
+)
+SELECT tp, fp, fn, tn, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM c"""
+
+DUPLICATE_THRESHOLD_FIT_SQL = _with(*_JOB_SIGNATURE_CHAIN, _MAJORITY_PAIRS) + """,
+s AS (
+  SELECT p.label, len(list_filter(list_zip(a.signature, b.signature), lambda x: x[1] = x[2])) / 32.0 AS sim
+  FROM scored_pairs p JOIN job_signatures a ON a.doc_id = p.doc_a JOIN job_signatures b ON b.doc_id = p.doc_b
+),
+f AS (
+  SELECT t.sim AS threshold,
+         sum(CASE WHEN s.sim >= t.sim AND s.label = 1 THEN 1 ELSE 0 END) AS tp,
+         sum(CASE WHEN s.sim >= t.sim AND s.label = 0 THEN 1 ELSE 0 END) AS fp,
+         sum(CASE WHEN s.sim < t.sim AND s.label = 1 THEN 1 ELSE 0 END) AS fn,
+         count(*) AS pairs
+  FROM (SELECT DISTINCT sim FROM s) t CROSS JOIN s GROUP BY t.sim
+)
+SELECT threshold::DOUBLE AS threshold,
+       (CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END)::DOUBLE AS f1, pairs
+FROM f ORDER BY f1 DESC, threshold ASC LIMIT 1"""
+
+LARGEST_BUCKETS_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS) + """
+SELECT row_number() OVER (ORDER BY size DESC, band_idx, min_id)::INTEGER AS rank, band_idx, min_id, size
+FROM (SELECT band_idx, min(doc_id) AS min_id, count(*) AS size FROM job_bands GROUP BY band_idx, band)
+ORDER BY rank LIMIT 20"""
+
+LARGEST_CLUSTERS_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT row_number() OVER (ORDER BY size DESC, component)::INTEGER AS rank, component, size
+FROM (SELECT component, count(*) AS size FROM doc_labels GROUP BY component) ORDER BY rank LIMIT 10"""
+
+CLUSTER_EARLIEST_FETCH_SQL = _with(*_JOB_CLUSTER_CHAIN) + """
+SELECT l.component, arg_min(d.doc_id, (d.fetched_at, d.doc_id)) AS first_doc, min(d.fetched_at) AS first_fetched_at
+FROM doc_labels l JOIN corpus_docs d ON d.doc_id = l.node GROUP BY l.component"""
+
+CROSS_HOST_DUPLICATE_PAIRS_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS, _JOB_EDGES) + """
+SELECT e.src, e.dst, a.host AS src_host, b.host AS dst_host
+FROM job_edges e JOIN corpus_docs a ON a.doc_id = e.src JOIN corpus_docs b ON b.doc_id = e.dst
+WHERE a.host IS DISTINCT FROM b.host"""
+
+PREVIEW_CANDIDATE_EDGES_SQL = _with(*_JOB_SIGNATURE_CHAIN, _JOB_BANDS, _JOB_EDGES) + """
+SELECT row_number() OVER (ORDER BY e.src, e.dst)::INTEGER AS rank, e.src, e.dst, a.text AS src_text, b.text AS dst_text
+FROM job_edges e JOIN corpus_docs a ON a.doc_id = e.src JOIN corpus_docs b ON b.doc_id = e.dst
+ORDER BY rank LIMIT 20"""
+
+NOTEBOOK_SLICE_PAIRS_SQL = _with(
+    "\nnb_slice AS (SELECT id, text FROM hub_records WHERE lang = 'uk' ORDER BY id LIMIT 1000)",
+    _NOTEBOOK_CHAIN.replace("FROM hub_records", "FROM nb_slice"),
+) + """
+SELECT DISTINCT m AS src, id AS dst
+FROM (SELECT id, min(id) OVER (PARTITION BY band_idx, band) AS m FROM nb_bands) WHERE id <> m"""
+
+VERIFIED_DUPLICATE_CLUSTERS_SQL = _with(
+    "RECURSIVE " + _JOB_TOKENS.lstrip(), _JOB_SHINGLES, _JOB_HASHES, _JOB_SIGNATURES, _JOB_BANDS,
+    _JOB_EDGES.replace("job_edges AS", "all_edges AS"), _JOB_SHINGLE_SETS,
+) + f""",
+job_edges AS (
+  SELECT e.src, e.dst FROM all_edges e LEFT JOIN job_sets a ON a.doc_id = e.src LEFT JOIN job_sets b ON b.doc_id = e.dst
+  WHERE {_jaccard("a.s", "b.s")} >= 0.5
+),""" + _EDGE_COMPONENTS.replace("RECURSIVE ", "") + """
+SELECT component, list(node ORDER BY node) AS members FROM doc_labels WHERE node <> component GROUP BY component"""
