@@ -55,7 +55,7 @@ def arrivals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_near_duplicate_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed, matching each signable event to the stored corpus."""
     coeffs = coefficients(spark, tables_dir)
-    slots = signature_table(read_table(spark, tables_dir, "corpus_docs"), coeffs, JOB)
+    slots = signature_table(read_table(spark, tables_dir, "corpus_docs"), coeffs, JOB, materialise=False)
     index = reliable(feed.bucket_index(band_keys_from_settings(slots, JOB), JOB.rows))
     work = new_work_dir(spark, "arrival-matches")
     return feed.stream_near_duplicate_arrivals(

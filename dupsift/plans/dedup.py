@@ -40,7 +40,7 @@ def spread(docs: DataFrame, id_col: str) -> DataFrame:
 class NearDuplicates:
     """Intermediate and final tables of one detection run.
 
-    slots:     (id, n_shingles, s0 .. s{n-1}), materialised.
+    slots:     (id, n_shingles, s0 .. s{n-1}); materialised on request.
     band_rows: (id, band_idx, key0 ..), packed band keys, materialised.
     edges:     (src, dst) candidate star edges, materialised.
     labels:    (node, component) for every linked document except the
@@ -67,10 +67,12 @@ def signature_table(
     settings: MinHashSettings = JOB,
     id_col: str = "doc_id",
     text_col: str = "text",
+    materialise: bool = True,
 ) -> DataFrame:
-    """Materialised slot columns for every document."""
+    """Slot columns for every document, written once when ``materialise``."""
     prepared = spread(docs.select(id_col, text_col), id_col)
-    return reliable(minhash_slots(prepared, coefficients, settings, id_col, text_col))
+    slots = minhash_slots(prepared, coefficients, settings, id_col, text_col)
+    return reliable(slots) if materialise else slots
 
 
 def find_near_duplicates(
@@ -80,9 +82,15 @@ def find_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     with_components: bool = True,
+    keep_signatures: bool = False,
 ) -> NearDuplicates:
-    """Run signatures, banding, star edges and (optionally) connected components."""
-    slots = signature_table(docs, coefficients, settings, id_col, text_col)
+    """Run signatures, banding, star edges and (optionally) connected components.
+
+    Signatures feed only the band rows, so they are not written unless
+    ``keep_signatures`` asks for them to be read again later; the band rows,
+    read twice, always are.
+    """
+    slots = signature_table(docs, coefficients, settings, id_col, text_col, materialise=keep_signatures)
     band_rows = reliable(band_keys_from_settings(slots, settings, id_col))
     edges = reliable(candidate_edges(band_rows, settings.rows, id_col))
     labels = connected_components(edges) if with_components else None

@@ -37,18 +37,20 @@ def minhash_unsigned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lsh_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10 bands of 3 slots per corpus document."""
-    slots = signature_table(_corpus(spark, tables_dir), coefficients(spark, tables_dir), JOB)
+    slots = signature_table(_corpus(spark, tables_dir), coefficients(spark, tables_dir), JOB, materialise=False)
     return lsh.lsh_bands(slots_to_array(slots, JOB.num_perm), JOB.bands, JOB.rows)
 
 
 def lsh_bands_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notebook banding of hub records when only 16 bands are asked for."""
-    slots = signature_table(_records(spark, tables_dir), coefficients(spark, tables_dir), NOTEBOOK, id_col="id")
+    slots = signature_table(
+        _records(spark, tables_dir), coefficients(spark, tables_dir), NOTEBOOK, id_col="id", materialise=False
+    )
     return lsh.lsh_bands_auto(slots_to_array(slots, NOTEBOOK.num_perm, "id"), 16, NOTEBOOK.num_perm, id_col="id")
 
 
 def _job_band_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    slots = signature_table(_corpus(spark, tables_dir), coefficients(spark, tables_dir), JOB)
+    slots = signature_table(_corpus(spark, tables_dir), coefficients(spark, tables_dir), JOB, materialise=False)
     return reliable(lsh.band_keys_from_settings(slots, JOB))
 
 
