@@ -3,9 +3,9 @@
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Each star step is a grouped ``min`` (partial aggregation, so a hub node costs
 one row per map task) joined back to the edges; no neighbourhood is ever
-collected into one row. Every round is checkpointed to the shared folder, so
-the plan never grows with the round count and a lost executor costs at most
-one round.
+collected into one row. Every round is written as a table to the shared
+checkpoint folder and read back, so the plan never grows with the round
+count and a lost executor costs at most one round.
 
 Two loops are offered:
 
@@ -148,7 +148,8 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     scrambled = e.select(
         scramble_ids(F.greatest("src", "dst")).alias("src"), scramble_ids(F.least("src", "dst")).alias("dst")
     )
-    current = reliable(scrambled.distinct())
+    # The relabelled input is cheap to recompute from the edges, so it is not written.
+    current = scrambled.distinct()
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
