@@ -9,12 +9,12 @@ signatures cross the shuffle, never the text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dupsift.config import JOB, MinHashSettings
+from dupsift.config import JOB, NOTEBOOK, MinHashSettings
 from dupsift.functions.hashing import (
     MAX_HASH,
     signed_mod_prime,
@@ -96,11 +96,16 @@ def minhash_slots(
     settings: MinHashSettings = JOB,
     id_col: str = "doc_id",
     text_col: str = "text",
+    hash_fn: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """One row per document with its signature as slot columns ``s0 .. s{n-1}``."""
+    """One row per document with its signature as slot columns ``s0 .. s{n-1}``.
+
+    ``hash_fn`` replaces the preset's shingle hash (a column expression with
+    values in [-2^31, 2^32), which the wrapping arithmetic requires).
+    """
     if len(coefficients) < settings.num_perm:
         raise ValueError(f"{settings.num_perm} slots need as many coefficients, got {len(coefficients)}")
-    hashes = shingle_hashes(docs, settings, id_col, text_col, keep_short=True)
+    hashes = shingle_hashes(docs, settings, id_col, text_col, keep_short=True, hash_fn=hash_fn)
     return signature_slots(hashes, list(coefficients)[: settings.num_perm], settings, id_col)
 
 
@@ -114,9 +119,11 @@ def minhash_signatures(
     settings: MinHashSettings = JOB,
     id_col: str = "doc_id",
     text_col: str = "text",
+    hash_fn: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``(id, signature ARRAY<BIGINT>)`` for every document, short ones included."""
-    return slots_to_array(minhash_slots(docs, coefficients, settings, id_col, text_col), settings.num_perm, id_col)
+    slots = minhash_slots(docs, coefficients, settings, id_col, text_col, hash_fn)
+    return slots_to_array(slots, settings.num_perm, id_col)
 
 
 def minhash_signed(docs: DataFrame, coefficients: Coefficients, **kw) -> DataFrame:
@@ -124,6 +131,11 @@ def minhash_signed(docs: DataFrame, coefficients: Coefficients, **kw) -> DataFra
     return minhash_signatures(docs, coefficients, JOB, **kw)
 
 
+def minhash_unsigned(docs: DataFrame, coefficients: Coefficients, **kw) -> DataFrame:
+    """The notebook's signature: unsigned wrap, modulo, low 32 bits, then minimum."""
+    return minhash_signatures(docs, coefficients, NOTEBOOK, **kw)
+
+
 def equal_slot_share(left: Column, right: Column, n: int) -> Column:
     """Share of the first ``n`` slots where two signature arrays agree."""
     agree = [F.when(left.getItem(i) == right.getItem(i), 1).otherwise(0) for i in range(n)]

@@ -39,3 +39,9 @@ def cluster_texts(labels: DataFrame, docs: DataFrame, id_col: str = "doc_id", te
     """Each cluster's root and members with their texts."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return cluster_members(labels).join(texts, "doc_id").select("component", "doc_id", "is_root", "text")
+
+
+def preview(df: DataFrame, order_cols: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of any stage in ``order_cols`` order, so a look by
+    eye is repeatable. A top-n: each task keeps its own n before one merge."""
+    return df.orderBy(*order_cols).limit(n)

@@ -6,6 +6,8 @@ partitioning of their input, and compile into whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,16 @@ def shingle_hashes(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep_short: bool = False,
+    hash_fn: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """One row per shingle position: ``(id, pos, hash)`` with the preset's 32-bit hash."""
+    """One row per shingle position: ``(id, pos, hash)``.
+
+    The hash is the preset's SHA-1 prefix, or ``hash_fn(shingle)`` when
+    given: any column expression returning a value in [-2^31, 2^32).
+    """
     rows = shingles(docs, settings, id_col, text_col, keep_short)
-    return rows.select(F.col(id_col), "pos", hash_column(F.col("shingle"), settings).alias("hash"))
+    hashed = hash_fn(F.col("shingle")) if hash_fn is not None else hash_column(F.col("shingle"), settings)
+    return rows.select(F.col(id_col), "pos", hashed.cast("bigint").alias("hash"))
 
 
 def token_counts(docs: DataFrame, settings: MinHashSettings = JOB, id_col: str = "doc_id", text_col: str = "text"):

@@ -146,3 +146,21 @@ def test_hash_matches_hashlib(spark):
 def test_settings_reject_overfull_bands():
     with pytest.raises(ValueError):
         JOB.with_(bands=12, rows=3)
+
+
+def test_custom_hash_function_feeds_the_signature(spark):
+    docs = _docs(spark, ["a b c d", "a b c d", "x y z"])
+    coeffs = [(i + 1, i) for i in range(32)]
+    # A made-up 32-bit shingle hash: the shingle's length.
+    sigs = minhash_signatures(docs, coeffs, JOB, hash_fn=lambda s: F.length(s)).collect()
+    by_id = {r.doc_id: r.signature for r in sigs}
+    assert by_id[0] == by_id[1]
+    assert by_id[2][0] == ((5 * 1 + 0) % ((1 << 61) - 1))
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from dupsift.operators.review import preview
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "k int, v int")
+    rows = [tuple(r) for r in preview(df, ["k", "v"], 5).collect()]
+    assert rows == [(0, 0), (0, 7), (0, 14), (0, 21), (0, 28)]
