@@ -3,9 +3,12 @@
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Each star step is a grouped ``min`` (partial aggregation, so a hub node costs
 one row per map task) joined back to the edges; no neighbourhood is ever
-collected into one row. Every round is written as a table to the shared
-checkpoint folder and read back, so the plan never grows with the round
-count and a lost executor costs at most one round.
+collected into one row. The grouped minimums are written before the join, so
+both of its sides come straight from a shuffle and adaptive execution can
+split a hub's edges over several tasks. Every round is written as a table to
+the shared checkpoint folder and read back, so the plan never grows with the
+round count and a lost executor costs at most one round; tables of finished
+rounds are deleted.
 
 Two loops are offered:
 
@@ -21,23 +24,17 @@ Two loops are offered:
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dupsift.session import reliable
+from dupsift.session import discard, reliable
 
 _LOW32 = (1 << 32) - 1
 _FEISTEL_ROUNDS = 4
 
-# Safety net for the converging loop; large-star/small-star needs O(log^2 n) rounds.
-DEFAULT_MAX_ROUNDS = 200
-
-
-class NotConvergedError(RuntimeError):
-    """The component loop hit its round limit before converging."""
-
 
 def _edges(df: DataFrame) -> DataFrame:
     return df.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"))
@@ -54,7 +51,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionAll(
         e.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = reliable(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -72,7 +69,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     """
     e = _edges(edges)
     oriented = e.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = reliable(oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     attached = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centres = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return attached.unionAll(centres).where(F.col("src") != F.col("dst")).distinct()
@@ -90,21 +87,24 @@ class RoundResult:
     converged: bool
 
 
-def alternating_rounds(edges: DataFrame, max_rounds: int = 10) -> RoundResult:
+def alternating_rounds(edges: DataFrame, max_rounds: int | None = 10) -> RoundResult:
     """Run large-star then small-star until a round changes nothing, or ``max_rounds``.
 
     Starts from ``edges`` exactly as given. ``rounds`` is the number of
     rounds run; when ``converged`` it is the first round that converged.
+    With ``max_rounds=None`` the loop runs until it converges.
     """
     current = reliable(_edges(edges))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
+        if max_rounds is not None and round_no > max_rounds:
+            return RoundResult(current, max_rounds, max_rounds == 0)
         large = reliable(large_star(current))
         small = reliable(small_star(large))
         converged = edge_changes(large, current).isEmpty() and edge_changes(small, large).isEmpty()
+        discard(current, large)
         current = small
         if converged:
             return RoundResult(current, round_no, True)
-    return RoundResult(current, max_rounds, max_rounds == 0)
 
 
 # Feistel round keys are the round numbers; the round function is Spark's murmur3 hash.
@@ -137,37 +137,34 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return multi_parent.unionAll(chained).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that is not the smallest of its component.
 
     ``component`` is the smallest node id of the node's connected component.
-    Direction, repeats and self-loops in ``edges`` do not matter. Raises
-    ``NotConvergedError`` rather than return an unconverged labelling.
+    Direction, repeats and self-loops in ``edges`` do not matter. ``edges``
+    is computed once; the loop runs until the labels are final.
     """
     e = _edges(edges).where(F.col("src") != F.col("dst"))
-    scrambled = e.select(
-        scramble_ids(F.greatest("src", "dst")).alias("src"), scramble_ids(F.least("src", "dst")).alias("dst")
+    current = reliable(
+        e.select(
+            scramble_ids(F.greatest("src", "dst")).alias("src"), scramble_ids(F.least("src", "dst")).alias("dst")
+        ).distinct()
     )
-    # The relabelled input is cheap to recompute from the edges, so it is not written.
-    current = scrambled.distinct()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = reliable(small_star(large_star(current)))
-    else:
-        if not _is_star_forest(current):
-            raise NotConvergedError(f"components did not converge within {max_rounds} rounds")
+    while not _is_star_forest(current):
+        large = reliable(large_star(current))
+        small = reliable(small_star(large))
+        discard(current, large)
+        current = small
     # current: (member, centre) in scrambled ids; map back and take the original minimum.
     members = current.select(unscramble_ids(F.col("src")).alias("node"), F.col("dst").alias("centre"))
-    centres = current.select(F.col("dst").alias("centre")).distinct()
-    centre_nodes = centres.select(unscramble_ids(F.col("centre")).alias("node"), "centre")
-    everyone = members.unionAll(centre_nodes)
-    smallest = everyone.groupBy("centre").agg(F.min("node").alias("component"))
-    return (
-        everyone.join(smallest, "centre")
-        .where(F.col("node") != F.col("component"))
-        .select("node", "component")
+    smallest = reliable(
+        members.groupBy("centre").agg(F.min("node").alias("least_member"))
+        .withColumn("centre_node", unscramble_ids(F.col("centre")))
+        .withColumn("component", F.least("least_member", "centre_node"))
     )
+    labels = members.join(smallest.select("centre", "component"), "centre").select("node", "component")
+    centres = smallest.select(F.col("centre_node").alias("node"), "component")
+    return labels.unionAll(centres).where(F.col("node") != F.col("component"))
 
 
 def group_clusters(labels: DataFrame, node_col: str = "node", component_col: str = "component") -> DataFrame:

@@ -46,11 +46,9 @@ def connected_components_round_limited(
     return graph.alternating_rounds(_links(spark, tables_dir), max_rounds).edges
 
 
-def component_round_count(spark: SparkSession, tables_dir: str, max_rounds: int = 1000) -> DataFrame:
+def component_round_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounds the plain alternating loop needs to converge on the link graph."""
-    result = graph.alternating_rounds(_links(spark, tables_dir), max_rounds)
-    if not result.converged:
-        raise graph.NotConvergedError(f"no convergence within {max_rounds} rounds")
+    result = graph.alternating_rounds(_links(spark, tables_dir), max_rounds=None)
     return spark.createDataFrame(
         [(result.rounds, result.rounds <= JOB_ROUND_LIMIT)], "rounds int, converged_within_10 boolean"
     )

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders that ``reliable`` wrote in this process, by the DataFrame that reads them.
+_stage_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
@@ -48,7 +52,23 @@ def reliable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.parquet(path)
+    _stage_paths[stage] = path
+    return stage
+
+
+def discard(*stages: DataFrame) -> None:
+    """Delete the tables behind DataFrames that ``reliable`` returned.
+
+    Call it once nothing lazy reads them any more. DataFrames that
+    ``reliable`` did not return are left alone.
+    """
+    for stage in stages:
+        path = _stage_paths.pop(stage, None)
+        if path is not None:
+            spark = stage.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
