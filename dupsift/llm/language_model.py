@@ -43,7 +43,7 @@ SMOOTHING = 0.1
 SHARED_WORDS = 1 << 19
 SHARED_CLASSES = 8
 # Weight of the attention model in each word's probability.
-ATTENTION_WEIGHT = 0.4
+ATTENTION_WEIGHT = 0.1
 END_CLASS = attention.CLASSES - 1
 SLICE_WORDS = 16
 WORDS_PER_SLICE = 1000
