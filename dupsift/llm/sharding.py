@@ -57,13 +57,8 @@ def _descend(key: Column, children: dict[str, tuple[float, Column]]) -> Column:
     """The value of the child with the smallest draw."""
     if len(children) == 1:
         return next(iter(children.values()))[1]
-    draws = [F.struct(_draw(key, name, weight).alias("d"), F.lit(i).alias("i")) for i, (name, (weight, _)) in enumerate(children.items())]
-    winner = F.least(*draws)["i"]
-    values = [value for _, value in children.values()]
-    choice = F.when(winner == 0, values[0])
-    for i, value in enumerate(values[1:], 1):
-        choice = choice.when(winner == i, value)
-    return choice
+    drawn = [F.struct(_draw(key, name, w).alias("draw"), value.alias("value")) for name, (w, value) in children.items()]
+    return F.least(*drawn)["value"]
 
 
 def shard_of(key: Column, layout: list[Shard]) -> Column:
