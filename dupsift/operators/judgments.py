@@ -92,3 +92,27 @@ def best_threshold(scored: DataFrame, score: str = "similarity", label: str = "l
     f1 = F.when(denom > 0, 2 * F.col("tp") / denom).otherwise(F.lit(0.0))
     ranked = cum.select(F.col("t").cast("double").alias("threshold"), f1.cast("double").alias("f1"), "pairs")
     return ranked.orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1)
+
+
+def purity_by_size(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(size, pairs, non_duplicates, share, purity)`` of clusters that hold judged pairs.
+
+    ``pairs`` has doc_a, doc_b and a 0/1 label; ``labels`` has (node, component)
+    for all members but the smallest. ``share`` is a size's part of all pairs
+    labelled 0, ``purity`` the part of its own pairs labelled 1.
+    """
+    sizes = labels.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("size"))
+    everyone = labels.unionAll(sizes.select("component", "component"))
+    placed = pairs.join(everyone.toDF("doc_a", "_ca"), "doc_a").join(everyone.toDF("doc_b", "_cb"), "doc_b")
+    together = placed.where(F.col("_ca") == F.col("_cb")).join(sizes.withColumnRenamed("component", "_ca"), "_ca")
+    different = pairs.where(F.col("label") == 0).count()
+    per_size = together.groupBy("size").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("label") == 0).alias("non_duplicates")
+    )
+    return per_size.select(
+        "size",
+        "pairs",
+        "non_duplicates",
+        F.try_divide("non_duplicates", F.lit(different)).alias("share"),
+        (1 - F.col("non_duplicates") / F.col("pairs")).alias("purity"),
+    )

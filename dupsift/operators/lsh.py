@@ -9,9 +9,8 @@ keys back into ``band ARRAY<BIGINT>``.
 Skew: all short documents share one band value per band, and boilerplate
 pages pile into a few huge buckets. Bucket statistics come from a partial
 (map-side) aggregation, so a hot bucket costs one row per map task in the
-shuffle. Edges for hot buckets are made by a broadcast join against the hot
-bucket keys, whose count is bounded by ``band rows / hot_bucket_rows`` and
-checked before broadcasting; the rest use a shuffled join.
+shuffle. They are written before members join them, so both sides of the join
+come from a shuffle and adaptive execution splits a hot bucket over tasks.
 """
 
 from __future__ import annotations
@@ -25,11 +24,6 @@ from dupsift.session import reliable
 
 _LOW32 = (1 << 32) - 1
 
-# Buckets with at least this many documents are treated as hot keys.
-HOT_BUCKET_ROWS = 50_000
-# Never broadcast more hot bucket keys than this (about 40 bytes each).
-MAX_HOT_BUCKETS = 1_000_000
-
 
 def key_columns(rows: int) -> list[str]:
     return [f"key{j}" for j in range((rows + 1) // 2)]
@@ -123,43 +117,19 @@ def lsh_buckets(band_rows: DataFrame, settings: MinHashSettings, id_col: str = "
     )
 
 
-def candidate_edges(
-    band_rows: DataFrame,
-    rows: int,
-    id_col: str = "doc_id",
-    hot_bucket_rows: int = HOT_BUCKET_ROWS,
-    max_hot_buckets: int = MAX_HOT_BUCKETS,
-) -> DataFrame:
+def candidate_edges(band_rows: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
     """Star edges of every bucket: ``(src = bucket min, dst = other member)``, distinct.
 
     A bucket of k documents yields k - 1 edges; two non-minimum members get
     no edge from it. ``band_rows`` is read several times, so pass a
     materialised table (see ``dupsift.session.reliable``).
-
-    The join of member rows to bucket minimums is keyed on the bucket; a hot
-    bucket would put all its members in one task, so buckets with at least
-    ``hot_bucket_rows`` members are joined map-side against a broadcast of
-    their keys instead. There are at most ``band rows / hot_bucket_rows`` of
-    them, and their count is checked against ``max_hot_buckets`` first.
     """
     keys = ["band_idx", *key_columns(rows)]
-    # Only buckets of two or more documents make edges; they are written once
-    # and read both for the hot-bucket check and for the joins.
-    multi = reliable(bucket_stats(band_rows, rows, id_col).where(F.col("size") >= 2))
-    hot = multi.where(F.col("size") >= hot_bucket_rows).select(*keys, "min_id")
-    # At most (band rows / hot_bucket_rows) buckets can be hot; check before broadcasting.
-    n_hot = hot.limit(max_hot_buckets + 1).count()
+    multi = reliable(bucket_stats(band_rows, rows, id_col).where(F.col("size") >= 2).select(*keys, "min_id"))
     members = band_rows.select(F.col(id_col).alias("_member"), *keys)
-    if 0 < n_hot <= max_hot_buckets:
-        hot_keys = F.broadcast(hot)
-        hot_edges = members.join(hot_keys, keys)
-        cold_members = members.join(hot_keys.select(*keys), keys, "left_anti")
-        cold_edges = cold_members.join(multi.where(F.col("size") < hot_bucket_rows).select(*keys, "min_id"), keys)
-        linked = hot_edges.unionByName(cold_edges)
-    else:
-        linked = members.join(multi.select(*keys, "min_id"), keys)
     return (
-        linked.where(F.col("_member") != F.col("min_id"))
+        members.join(multi, keys)
+        .where(F.col("_member") != F.col("min_id"))
         .select(F.col("min_id").alias("src"), F.col("_member").alias("dst"))
         .distinct()
     )

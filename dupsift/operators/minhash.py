@@ -24,22 +24,49 @@ from dupsift.functions.hashing import (
 )
 from dupsift.operators.text import shingle_hashes
 
-# A coefficient table is a parameter, not data: it is read to the driver once
-# and folded into literals. Refuse anything that is not parameter-sized.
-MAX_COEFFICIENT_ROWS = 4096
-
 Coefficients = Sequence[tuple[int, int]]
 
 
+_PRIME = (1 << 61) - 1
+
+
+def seeded_coefficients(num_perm: int, seed: int = 0) -> list[tuple[int, int]]:
+    """``(a, b)`` pairs drawn from a 48-bit linear congruential generator.
+
+    The same seed always gives the same pairs: 1 <= a < 2^61 - 1 and
+    0 <= b < 2^61 - 1, drawn in turn for each slot.
+    """
+    state = (seed ^ 25214903917) % (1 << 48)
+
+    def bits() -> int:
+        nonlocal state
+        state = (25214903917 * state + 11) % (1 << 48)
+        return state >> 17
+
+    def below(limit: int) -> int:
+        # Halve the range by coin tosses until one 31-bit draw can settle the rest.
+        low = 0
+        while limit >= (1 << 31) - 1:
+            half = limit // 2
+            if bits() < 1 << 30:
+                low += limit - half
+            limit = half
+        draw = bits()
+        while draw >= (1 << 31) - 2:
+            draw = bits()
+        return low + draw % limit
+
+    return [(1 + below(_PRIME - 1), below(_PRIME)) for _ in range(num_perm)]
+
+
 def read_coefficients(table: DataFrame, num_perm: int | None = None) -> list[tuple[int, int]]:
     """``(a, b)`` pairs ordered by ``slot`` from a ``(slot, a, b)`` table.
 
     Slot i of a signature uses the row with ``slot = i``; slots must run
-    0 .. n-1 without gaps. With ``num_perm`` only the first slots are kept.
+    0 .. n-1 without gaps. With ``num_perm`` only the first slots are read.
     """
-    rows = table.select("slot", "a", "b").orderBy("slot").limit(MAX_COEFFICIENT_ROWS + 1).collect()
-    if len(rows) > MAX_COEFFICIENT_ROWS:
-        raise ValueError(f"coefficient table has more than {MAX_COEFFICIENT_ROWS} rows")
+    wanted = table if num_perm is None else table.where(F.col("slot") < num_perm)
+    rows = wanted.select("slot", "a", "b").orderBy("slot").collect()
     if [r["slot"] for r in rows] != list(range(len(rows))):
         raise ValueError("coefficient slots must be 0 .. n-1 without gaps or repeats")
     pairs = [(int(r["a"]), int(r["b"])) for r in rows]

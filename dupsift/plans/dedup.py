@@ -19,6 +19,7 @@ from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.lsh import band_keys_from_settings, candidate_edges
 from dupsift.operators.minhash import Coefficients, minhash_slots, slots_to_array
 from dupsift.session import reliable
+from dupsift.sources.lines import assign_dense_ids
 
 
 def spread(docs: DataFrame, id_col: str) -> DataFrame:
@@ -97,6 +98,23 @@ def find_near_duplicates(
     return NearDuplicates(settings, slots, band_rows, edges, labels)
 
 
+def named_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` for ids of any sortable type.
+
+    The ids are numbered in their own order, so the smallest number of a
+    component stands for its smallest id.
+    """
+    pairs = reliable(edges.select("src", "dst"))
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    numbers = reliable(assign_dense_ids(ids, ["id"], "number"))
+    numbered = pairs.join(numbers.toDF("src", "_src"), "src").join(numbers.toDF("dst", "_dst"), "dst")
+    labels = connected_components(numbered.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+    named = labels.join(numbers.toDF("_node", "node"), "node").select("_node", "component")
+    return named.join(numbers.toDF("_component", "component"), "component").select(
+        F.col("_node").alias("node"), F.col("_component").alias("component")
+    )
+
+
 def label_every_document(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, component, is_duplicate) for every document; unlinked documents
     and cluster roots are labelled with their own id."""

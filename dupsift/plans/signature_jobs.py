@@ -9,7 +9,8 @@ from dupsift.config import JOB, NOTEBOOK
 from dupsift.operators import lsh
 from dupsift.operators.minhash import minhash_signatures, slots_to_array
 from dupsift.operators.review import edge_texts as edge_texts_op
-from dupsift.plans.dedup import find_near_duplicates, signature_table, spread
+from dupsift.operators.graph import group_clusters
+from dupsift.plans.dedup import named_components, find_near_duplicates, signature_table, spread
 from dupsift.session import reliable
 from dupsift.sources.lines import corpus_slice
 from dupsift.sources.tables import coefficients, read_table
@@ -131,6 +132,11 @@ def near_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _notebook_pairs(_records(spark, tables_dir), spark, tables_dir)
 
 
+def near_duplicate_clusters_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notebook flow over all hub records, end to end: clusters of string ids."""
+    return group_clusters(named_components(near_duplicate_pairs(spark, tables_dir)))
+
+
 def notebook_slice_pairs(spark: SparkSession, tables_dir: str, lang: str = "uk", n: int = 1000) -> DataFrame:
     """Notebook flow over the first ``n`` records of language ``lang`` (by id)."""
     records = corpus_slice(_records(spark, tables_dir), lang, n, id_col="id")

@@ -278,7 +278,7 @@ def bucket_index(band_rows: DataFrame, rows: int, id_col: str = "doc_id") -> Dat
     Two are kept so that a lookup can skip the querying document itself.
     """
     keys = ["band_idx", *key_columns(rows)]
-    first = band_rows.groupBy(*keys).agg(F.min(id_col).alias("min1"))
+    first = reliable(band_rows.groupBy(*keys).agg(F.min(id_col).alias("min1")))
     second = (
         band_rows.join(first, keys)
         .where(F.col(id_col) != F.col("min1"))

@@ -52,9 +52,9 @@ def test_star_edges_from_buckets(spark):
     assert got == [(3, 7), (3, 9)]
 
 
-def test_hot_buckets_take_the_broadcast_path(spark):
+def test_hot_buckets_give_one_edge_per_member(spark):
     rows = [(i, 0, 1, 1) for i in range(10, 40)] + [(1, 1, 5, 5), (2, 1, 5, 5)]
-    got = sorted(tuple(r) for r in candidate_edges(_band_rows(spark, rows), 3, hot_bucket_rows=5).collect())
+    got = sorted(tuple(r) for r in candidate_edges(_band_rows(spark, rows), 3).collect())
     assert got == [(1, 2)] + [(10, i) for i in range(11, 40)]
 
 
