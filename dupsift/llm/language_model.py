@@ -50,7 +50,7 @@ WORDS_PER_SLICE = 1000
 ROUNDS = 3
 # Steps that a task takes per round at least, going over its windows again if they are few.
 LEAST_STEPS = 400
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 5 << 20
 
 
 @lru_cache(maxsize=1)
