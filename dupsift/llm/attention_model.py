@@ -123,18 +123,20 @@ def train(flat: np.ndarray, windows: np.ndarray, rate: float, least_steps: int =
             return flat
 
 
-def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Log probability of every class in ``classes`` given those before it in its text.
+def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of every class in ``classes`` given those before it in its text,
+    and that of a new word beginning there; ``opening`` is the share of each class that begins words.
 
     Text i is ``classes[bounds[i]:bounds[i + 1]]`` and ends with the end class,
     which also stands before each text's first token.
     """
-    p, out = unpack(flat), np.empty(len(classes), np.float32)
+    p, out, opens = unpack(flat), np.empty(len(classes), np.float32), np.empty(len(classes), np.float32)
     # What a class contributes as query, key and value does not depend on its place.
     embed, values = p["embed"], p["embed"] @ p["value"]
     queries, keys = embed @ p["query"] * np.float32(WIDTH**-0.5), embed @ p["key"]
     nearness = np.where(_DISTANCE < 0, np.float32(0), np.exp(p["distance"])[np.maximum(_DISTANCE, 0)])[STEP:]
     ones = np.ones(CLASSES, np.float32)
+    sums = np.stack([ones, opening.astype(np.float32)], axis=1)
     sizes = np.diff(bounds)
     blocks = -(-sizes // STEP)
     text = np.repeat(np.arange(len(sizes)), blocks)
@@ -161,5 +163,6 @@ def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.ndarr
         places = places[valid]
         chosen = logits[valid, classes[places]]
         np.exp(np.minimum(logits, _LARGEST, out=logits), out=logits)
-        out[places] = chosen - np.log((logits @ ones)[valid])
-    return out
+        total, begins_word = np.log((logits @ sums)[valid]).T
+        out[places], opens[places] = chosen - total, begins_word - total
+    return out, opens

@@ -4,8 +4,10 @@ Words become subword ids of a public vocabulary, and ids fall into classes:
 frequent ones have their own, the others share. A causal attention model
 predicts the class of each token; within its class a token has the share it
 has in all training documents. Known words are easier told as a whole than
-piece by piece, so a word's probability is a fixed mix of what the attention
-model gives its tokens and the word's own share of the training text.
+piece by piece, so a word's probability is a fixed mix of three: what the
+attention model gives its tokens; what it gives the class of the first token,
+times the word's share of all training words that begin in that class; and the
+word's share of the text before it.
 
 Training runs where the data lie: every task improves the shared parameters on
 its own windows, and the results are averaged by the number of windows. All
@@ -42,8 +44,9 @@ SMOOTHING = 0.1
 # Word counts that every task keeps; 16 bytes each.
 SHARED_WORDS = 1 << 19
 SHARED_CLASSES = 8
-# Weight of the attention model in each word's probability.
-ATTENTION_WEIGHT = 0.1
+# Weights in each word's probability: its share of the text so far, and of the rest its spelling.
+MEMORY_WEIGHT = 0.1
+SPELLING_WEIGHT = 0.1
 END_CLASS = attention.CLASSES - 1
 SLICE_WORDS = 16
 WORDS_PER_SLICE = 1000
@@ -92,6 +95,18 @@ class _Group:
         return found
 
 
+def earlier_in_text(which: np.ndarray, words_at: np.ndarray) -> np.ndarray:
+    """Each word's share of the words before it in its text; 0 for a text's first word."""
+    texts = len(words_at) - 1
+    text = np.repeat(np.arange(texts), np.diff(words_at))
+    key = which * texts + text
+    order = np.argsort(key, kind="stable")
+    runs = np.flatnonzero(np.diff(key[order], prepend=-1))
+    earlier = np.empty(len(which), np.int64)
+    earlier[order] = np.arange(len(which)) - np.repeat(runs, np.diff(runs, append=len(which)))
+    return earlier / np.maximum(np.arange(len(which)) - words_at[:-1][text], 1)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``(hash, word, n)`` over one text column; A-Z are lower-cased."""
 
@@ -123,20 +138,24 @@ def _frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int
     return hashes.view(np.uint64)[order], n[order], least
 
 
-def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each subword id, its log share within the class, and the classes' shares."""
+def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class of each subword id and its log share within the class; the classes' shares, the
+    part of each that begins words, and the number of words beginning in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(_encoding(path)[1]), np.int64)
+        total, opens = np.zeros((2, len(_encoding(path)[1])), np.int64)
         for batch in batches:
             ids, begins = encode_words(path, [w.as_py().encode() for w in batch.column(0)])
-            total += np.bincount(ids, np.repeat(np.array(batch.column(1)), np.diff(begins)), len(total)).astype(np.int64)
+            n = np.array(batch.column(1))
+            total += np.bincount(ids, np.repeat(n, np.diff(begins)), len(total)).astype(np.int64)
+            opens += np.bincount(ids[begins[:-1]], n, len(total)).astype(np.int64)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen]), pa.array(opens[seen])], ["id", "n", "opens"])
 
-    counts = np.zeros(len(_encoding(path)[1]))
-    for row in words.select("word", "n").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row["id"]] = row["n"]
+    counts, opens = np.zeros((2, len(_encoding(path)[1])))
+    counted = words.select("word", "n").mapInArrow(count, "id bigint, n bigint, opens bigint")
+    for row in counted.groupBy("id").agg(F.sum("n").alias("n"), F.sum("opens").alias("opens")).collect():
+        counts[row["id"]], opens[row["id"]] = row["n"], row["opens"]
     own = END_CLASS - SHARED_CLASSES
     order, smooth = np.argsort(-counts, kind="stable"), counts + SMOOTHING
     classes = np.empty(len(counts), np.uint8)
@@ -145,8 +164,11 @@ def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray,
     classes[order[own:]] = own + np.minimum(rest / rest[-1] * SHARED_CLASSES, SHARED_CLASSES - 1).astype(np.uint8)
     totals = np.bincount(classes, smooth, attention.CLASSES)
     inside = np.log(smooth / totals[classes])
-    totals[END_CLASS] = texts + SMOOTHING
-    return classes, inside, totals / totals.sum()
+    begun = np.bincount(classes, opens, attention.CLASSES)
+    opening = (begun + SMOOTHING) / (totals + SMOOTHING)
+    # An end stands where a word could begin.
+    totals[END_CLASS], opening[END_CLASS] = texts + SMOOTHING, 1.0
+    return classes, inside, totals / totals.sum(), opening, begun
 
 
 def _training_windows(texts: DataFrame, path: str, classes: np.ndarray) -> DataFrame:
@@ -224,21 +246,19 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     train_tokens = (totals["n"] or 0) + n_texts
     bottom = train_tokens + SMOOTHING * (totals["distinct"] + (n_texts > 0) + 1)
     frequent, frequent_n, least = _frequent(words, SHARED_WORDS)
-    classes, inside, shares = _token_classes(words, path, n_texts)
+    classes, inside, shares, opening, begun = _token_classes(words, path, n_texts)
     windows = reliable(_training_windows(learned, path, classes))
     parameters = _train(windows, shares)
     discard(windows)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, frequent_n, classes, inside, parameters))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, frequent_n, classes, inside, opening, begun, parameters))
 
     def log_share(n):
         return np.log10((n + SMOOTHING) / bottom)
 
-    def log_mix(logs, n):
-        whole = np.log((1 - ATTENTION_WEIGHT) * np.maximum(n, 1e-300) / max(train_tokens, 1))
-        return np.logaddexp(logs + math.log(ATTENTION_WEIGHT), whole) / math.log(10)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_n, classes, inside, parameters = shared.value
+        frequent, frequent_n, classes, inside, opening, begun, parameters = shared.value
+        # From the log probability of a class to that of one training word beginning in it.
+        one_word = np.log(opening) - np.log(np.maximum(begun, 1))
         hasher = WordHasher(lower=True)
         for batch in batches:
             for first, last, data, offsets in text_groups(batch, 2, GROUP_BYTES):
@@ -260,14 +280,23 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
                 flat = np.repeat(begins[which] - (np.cumsum(n_ids) - n_ids), n_ids) + np.arange(int(n_ids.sum()))
                 tokens = ids[flat]
                 stream = np.insert(classes[tokens], ends[1:], END_CLASS).astype(np.int64)
-                logs = np.insert(inside[tokens], ends[1:], 0.0) + attention.score(parameters, stream, bounds)
+                by_class, new_word = attention.score(parameters, stream, bounds, opening)
+                logs = np.insert(inside[tokens], ends[1:], 0.0) + by_class
                 # The stream has one end token for each text before a word's own.
                 begin = np.cumsum(n_ids) - n_ids + np.repeat(np.arange(last - first), np.diff(words_at))
                 sums = np.r_[0.0, np.cumsum(logs)]
-                word_logs = sums[begin + n_ids] - sums[begin]
-                told = np.where(rare, 0.0, log_mix(word_logs, n[which]))
+                after = begin + n_ids
+                # All parts take as given that a word begins here; a spelled one has to end as well.
+                spelled = sums[after] - sums[begin] + new_word[after] - new_word[begin]
+                once = by_class[begin] - new_word[begin] + one_word[stream[begin]]
+                memory = earlier_in_text(which, words_at) * MEMORY_WEIGHT
+                spelled += math.log(SPELLING_WEIGHT * (1 - MEMORY_WEIGHT))
+                once += math.log((1 - SPELLING_WEIGHT) * (1 - MEMORY_WEIGHT))
+                told = np.where(rare, 0.0, np.log10(np.exp(spelled) + np.exp(once) * np.where(rare, 1, n[which]) + memory))
+                at_end = (by_class - new_word)[bounds[1:] - 1] / math.log(10)
                 rare_words = pa.StructArray.from_arrays(
-                    [pa.array(group.hashes[which[rare]].view(np.int64)), pa.array(word_logs[rare])], ["hash", "logs"]
+                    [pa.array(group.hashes[which[rare]].view(np.int64)), *(pa.array(v[rare]) for v in (spelled, once, memory))],
+                    ["hash", "spelled", "once", "memory"],
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -277,7 +306,7 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
                         pa.array(add(found[which]).astype(np.int64)),
                         pa.array(add(value[which])),
                         pa.ListArray.from_arrays(rare_at, rare_words),
-                        pa.array(add(told) + log_mix(logs[bounds[1:] - 1], n_texts)),
+                        pa.array(add(told) + at_end),
                     ],
                     ["id", "held_out", "n_tokens", "known", "value", "rare", "score"],
                 )
@@ -285,14 +314,14 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     kind = rows.schema["id"].dataType.simpleString()
     scored = reliable(
         rows.mapInArrow(
-            score, f"id {kind}, held_out boolean, n_tokens bigint, known bigint, value double, rare array<struct<hash: bigint, logs: double>>, score double"
+            score, f"id {kind}, held_out boolean, n_tokens bigint, known bigint, value double, rare array<struct<hash: bigint, spelled: double, once: double, memory: double>>, score double"
         ).withColumn("row", F.monotonically_increasing_id())
     )
     rare = scored.select("row", F.inline("rare"))
     share = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(bottom)))
-    by_pieces = F.col("logs") / math.log(10) + math.log10(ATTENTION_WEIGHT)
-    by_count = (1 - ATTENTION_WEIGHT) * F.col("n") / max(train_tokens, 1)
-    mix = F.when(F.col("n").isNull(), by_pieces).otherwise(F.log10(F.exp("logs") * ATTENTION_WEIGHT + by_count))
+    mix = F.when(F.col("n").isNull() & (F.col("memory") == 0), F.col("spelled") / math.log(10)).otherwise(
+        F.log10(F.exp("spelled") + F.exp("once") * F.coalesce("n", F.lit(0)) + F.col("memory"))
+    )
     looked_up = reliable(
         rare.join(words.where(F.col("n") < least).select("hash", "n"), "hash", "left")
         .groupBy("row")

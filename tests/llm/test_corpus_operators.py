@@ -87,12 +87,21 @@ def test_scores_see_each_token_once_and_only_the_past():
     flat = attention_model.start(np.full(attention_model.CLASSES, 1 / attention_model.CLASSES))
     end = attention_model.CLASSES - 1
     first, second = (np.r_[pick.integers(0, end, n), end] for n in (100, 7))
-    alone = attention_model.score(flat, first, np.array([0, 101]))
-    both = attention_model.score(flat, np.r_[second, first], np.array([0, 8, 109]))
+    opening = np.linspace(0, 1, attention_model.CLASSES)
+    alone, opens = attention_model.score(flat, first, np.array([0, 101]), opening)
+    assert (opens < 0).all()
+    both, _ = attention_model.score(flat, np.r_[second, first], np.array([0, 8, 109]), opening)
     assert np.allclose(both[8:], alone, atol=1e-5)
     changed = first.copy()
     changed[60] = (changed[60] + 1) % end
-    assert np.allclose(attention_model.score(flat, changed, np.array([0, 101]))[:60], alone[:60], atol=1e-5)
+    assert np.allclose(attention_model.score(flat, changed, np.array([0, 101]), opening)[0][:60], alone[:60], atol=1e-5)
+
+
+def test_share_of_the_text_before_each_word():
+    # Texts: "a b a a", none, "b", "b b".
+    shares = language_model.earlier_in_text(np.array([0, 1, 0, 0, 1, 1, 1]), np.array([0, 4, 4, 5, 7]))
+    assert np.allclose(shares, [0, 0, 1 / 2, 2 / 3, 0, 0, 1])
+    assert not len(language_model.earlier_in_text(np.zeros(0, np.int64), np.array([0, 0])))
 
 
 def test_language_model_scores(documents, monkeypatch):
