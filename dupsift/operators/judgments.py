@@ -45,6 +45,17 @@ def distinct_known_pairs(judgments: DataFrame, doc_ids: DataFrame) -> DataFrame:
     )
 
 
+def same_cluster(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pairs`` with ``predicted``: whether both documents lie in one cluster.
+
+    ``labels`` has (node, component); a document without a label is its own cluster.
+    """
+    placed = pairs.join(labels.select(F.col("node").alias("doc_a"), F.col("component").alias("_ca")), "doc_a", "left")
+    placed = placed.join(labels.select(F.col("node").alias("doc_b"), F.col("component").alias("_cb")), "doc_b", "left")
+    together = F.coalesce("_ca", "doc_a") == F.coalesce("_cb", "doc_b")
+    return placed.withColumn("predicted", together).drop("_ca", "_cb")
+
+
 def confusion(scored: DataFrame, predicted: str = "predicted", label: str = "label") -> DataFrame:
     """One row: tp, fp, fn, tn, precision and recall (null on a zero denominator)."""
     p, y = F.col(predicted), F.col(label) == 1

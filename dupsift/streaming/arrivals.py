@@ -29,7 +29,7 @@ from dupsift.config import JOB
 from dupsift.operators.lsh import band_key_rows, key_columns
 from dupsift.operators.minhash import Coefficients, minhash_slots
 from dupsift.operators.text import is_short
-from dupsift.session import reliable
+from dupsift.session import discard, reliable
 
 FEED_SCHEMA = (
     "event_id BIGINT, doc_id BIGINT, host STRING, text STRING, event_time TIMESTAMP, arrival_time TIMESTAMP"
@@ -74,6 +74,15 @@ def version_key() -> Column:
     )
 
 
+def version_order() -> Column:
+    """The order of versions without their content: time, arrival over corpus, event id."""
+    return F.struct(
+        F.col("updated_at"),
+        F.when(F.col("source") == "arrival", 1).otherwise(0),
+        F.coalesce(F.col("event_id"), F.lit(-(1 << 63)).cast("bigint")),
+    )
+
+
 def arrival_versions(arrivals: DataFrame) -> DataFrame:
     """Distinct events with non-null text as versions in document-table form."""
     events = dedup_deliveries(arrivals).where(F.col("text").isNotNull())
@@ -100,17 +109,48 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _latest_state(spark: SparkSession, table_path: str) -> int:
+    """The number of the newest finished state under ``table_path``, -1 without one."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/state=*/_SUCCESS")
+    finished = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return max((int(f.getPath().getParent().getName().removeprefix("state=")) for f in finished), default=-1)
+
+
+def store_documents(table_path: str, documents: DataFrame) -> None:
+    """Write ``documents`` as the next state of the document table at ``table_path``.
+
+    Readers see the state before until the new one is finished, so a write
+    that fails midway leaves the table as it was; the next write replaces it.
+    """
+    following = _latest_state(documents.sparkSession, table_path) + 1
+    documents.write.mode("overwrite").parquet(f"{table_path}/state={following}")
+
+
+def stored_documents(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest finished state of the document table at ``table_path``."""
+    return spark.read.parquet(f"{table_path}/state={_latest_state(spark, table_path)}")
+
+
 def merge_arrivals(spark: SparkSession, table_path: str, arrivals: DataFrame) -> DataFrame:
     """Upsert the newest version of each document into the table at ``table_path``.
 
-    Late arrivals count by event time. Applying the same arrivals again
-    changes nothing. The merged rows are first written to the checkpoint
-    folder, so the old table can then be overwritten in place.
+    The table has one row per doc_id. Late arrivals count by event time.
+    Applying the same arrivals again changes nothing. Arrivals are reduced to
+    one version per document and compared with the stored times only; texts
+    that stay are copied without being sorted or grouped. Earlier states stay
+    on disk until their owner removes them.
     """
-    current = spark.read.parquet(table_path)
-    merged = reliable(latest_versions(current.unionByName(arrival_versions(arrivals))))
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    current = stored_documents(spark, table_path)
+    incoming = latest_versions(arrival_versions(arrivals))
+    stored = current.select("doc_id", version_order().alias("_stored"))
+    newer = reliable(
+        incoming.join(stored, "doc_id", "left")
+        .where(F.col("_stored").isNull() | (version_order() > F.col("_stored")))
+        .drop("_stored")
+    )
+    store_documents(table_path, current.join(newer.select("doc_id"), "doc_id", "left_anti").unionByName(newer))
+    discard(newer)
+    return stored_documents(spark, table_path)
 
 
 # ------------------------------------------------------------ streaming forms
@@ -123,9 +163,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a stream from a Parquet folder (or one Parquet file), in file order."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+def read_feed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """The feed as a stream from a Parquet folder (or one Parquet file), in file order.
+
+    A micro-batch takes all new files, or at most ``max_files``.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_file(spark, source):
         parent, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -153,10 +198,16 @@ def run_batches(
     per_batch: Callable[[DataFrame, int], DataFrame],
 ) -> None:
     """Run ``stream`` to the end of its input, writing ``per_batch(df, id)`` of
-    each micro-batch to ``output_dir/batch=<id>`` (overwritten on replay)."""
+    each micro-batch to ``output_dir/batch=<id>`` (overwritten on replay).
+
+    ``per_batch`` may use its batch several times; it is computed once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch, batch_id).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        batch.persist()
+        try:
+            per_batch(batch, batch_id).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -178,14 +229,19 @@ def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame
 
 
 def stream_distinct_events(
-    spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, redelivery_window: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    redelivery_window: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Pass each event of the feed on once, into a Parquet file sink.
 
     The file sink commits each batch through its metadata log, so a restart
     from ``checkpoint_dir`` neither repeats nor loses an event.
     """
-    events = distinct_event_stream(read_feed_stream(spark, source), redelivery_window)
+    events = distinct_event_stream(read_feed_stream(spark, source, max_files), redelivery_window)
     query = (
         events.writeStream.format("parquet")
         .option("path", output_dir)
@@ -200,7 +256,9 @@ def stream_distinct_events(
 _FLAG_PARTS = "event_id BIGINT, digest STRING, first_time TIMESTAMP, first_event BIGINT"
 
 
-def stream_exact_copy_flags(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_exact_copy_flags(
+    spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, max_files: int | None = None
+) -> DataFrame:
     """Flag events whose text exactly repeats an earlier one in event-time order.
 
     Each batch writes its events with a SHA-256 digest of their text and, per
@@ -208,7 +266,7 @@ def stream_exact_copy_flags(spark: SparkSession, source: str, output_dir: str, c
     earliest over all batches is each text's first event, so late events
     that turn out to be first are handled.
     """
-    events = distinct_event_stream(read_feed_stream(spark, source))
+    events = distinct_event_stream(read_feed_stream(spark, source, max_files))
 
     def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
         keyed = batch.select("event_id", "event_time", F.sha2("text", 256).alias("digest"))
@@ -243,7 +301,12 @@ _HOUR_PARTS = "window_start TIMESTAMP, doc_id BIGINT, events BIGINT, late_events
 
 
 def arrivals_per_hour(
-    spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str, late_after: str = "1 hour"
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    late_after: str = "1 hour",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per event-time hour: distinct events, distinct documents, and late events
     (arriving more than ``late_after`` after their event time).
@@ -251,7 +314,7 @@ def arrivals_per_hour(
     Late events still count in the hour of their event time. Each batch
     writes per (hour, document) counts; the hour totals are merged on read.
     """
-    events = distinct_event_stream(read_feed_stream(spark, source))
+    events = distinct_event_stream(read_feed_stream(spark, source, max_files))
     late = F.col("arrival_time") > F.col("event_time") + F.expr(f"INTERVAL {late_after}")
 
     def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
@@ -288,23 +351,22 @@ def bucket_index(band_rows: DataFrame, rows: int, id_col: str = "doc_id") -> Dat
     return first.join(second, keys, "left")
 
 
-def match_bands(event_bands: DataFrame, index: DataFrame, rows: int) -> DataFrame:
-    """Smallest indexed document sharing a band with each event, other than the
-    event's own doc_id: (event_id, doc_id, match), match null without one."""
-    keys = ["band_idx", *key_columns(rows)]
-    hits = event_bands.join(index, keys, "left")
-    other = F.when(F.col("min1") != F.col("doc_id"), F.col("min1")).otherwise(F.col("min2"))
-    return event_bands.select("event_id", "doc_id").distinct().join(
-        hits.groupBy("event_id").agg(F.min(other).alias("match")), "event_id", "left"
-    )
-
+def match_events(events: DataFrame, index: DataFrame, coefficients: Coefficients) -> DataFrame:
+    """Smallest indexed document sharing a job band with each event whose text has
+    at least 3 tokens, other than the event's own doc_id: (event_id, doc_id,
+    match), match null without one.
 
-def signable_event_bands(events: DataFrame, coefficients: Coefficients) -> DataFrame:
-    """Job band rows of events whose text has at least 3 tokens, keyed by event_id."""
-    signable = events.where(~is_short(F.col("text"), JOB)).select("event_id", "doc_id", "text")
+    The bands of the events are the small side of an inner join, so Spark can
+    broadcast them and leave a large index where it is.
+    """
+    signable = events.where(~is_short(F.col("text"), JOB))
+    ids = signable.select("event_id", "doc_id")
     slots = minhash_slots(signable.select("event_id", "text"), coefficients, JOB, id_col="event_id")
     bands = band_key_rows(slots, JOB.bands, JOB.rows, id_col="event_id")
-    return bands.join(signable.select("event_id", "doc_id"), "event_id")
+    hits = bands.join(index, ["band_idx", *key_columns(JOB.rows)]).select("event_id", "min1", "min2")
+    other = F.when(F.col("min1") != F.col("doc_id"), F.col("min1")).otherwise(F.col("min2"))
+    found = hits.join(ids, "event_id").groupBy("event_id").agg(F.min(other).alias("match"))
+    return ids.join(found, "event_id", "left")
 
 
 _MATCH_SCHEMA = "event_id BIGINT, doc_id BIGINT, match BIGINT"
@@ -317,13 +379,14 @@ def stream_near_duplicate_arrivals(
     coefficients: Coefficients,
     output_dir: str,
     checkpoint_dir: str,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Match each arriving document to the smallest stored document it shares a
     job band with. ``index`` comes from ``bucket_index`` over the stored corpus."""
-    events = distinct_event_stream(read_feed_stream(spark, source))
+    events = distinct_event_stream(read_feed_stream(spark, source, max_files))
 
     def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return match_bands(signable_event_bands(batch, coefficients), index, JOB.rows)
+        return match_events(batch, index, coefficients)
 
     run_batches(events, output_dir, checkpoint_dir, per_batch)
     return read_batches(spark, output_dir, _MATCH_SCHEMA)

@@ -33,7 +33,7 @@ from dupsift.config import JOB
 from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.lsh import band_keys_from_settings, candidate_edges, key_columns
 from dupsift.operators.minhash import Coefficients, minhash_slots
-from dupsift.plans.dedup import spread
+from dupsift.plans.dedup import label_every_document, spread
 from dupsift.session import reliable
 from dupsift.streaming.arrivals import (
     arrival_versions,
@@ -41,6 +41,7 @@ from dupsift.streaming.arrivals import (
     document_table,
     latest_versions,
     read_feed_stream,
+    version_order,
 )
 
 _KEYS = ["band_idx", *key_columns(JOB.rows)]
@@ -129,10 +130,10 @@ class IncrementalClusters:
         old_labels = self._read(base, "labels")
 
         incoming = latest_versions(arrival_versions(arrivals))
-        keyed_old = old_versions.select("doc_id", version_key_meta().alias("_old"), F.col("digest").alias("_od"))
+        keyed_old = old_versions.select("doc_id", version_order().alias("_old"), F.col("digest").alias("_od"))
         newer = (
             incoming.join(keyed_old, "doc_id", "left")
-            .where(F.col("_old").isNull() | (version_key_meta() > F.col("_old")))
+            .where(F.col("_old").isNull() | (version_order() > F.col("_old")))
             .drop("_old")
         )
         newer = reliable(newer.withColumn("digest", F.sha2("text", 256)))
@@ -181,13 +182,25 @@ class IncrementalClusters:
             version = self.latest_version()
         return group_clusters(self._read(version, "labels"))
 
-    def follow_feed(self, source: str, checkpoint_dir: str) -> int:
+    def label_changes(self, since: int = 0) -> DataFrame:
+        """(doc_id, old_component, new_component) of every document that is new since
+        version ``since``, with a null old label, or has another label now."""
+
+        def labels(version: int, name: str) -> DataFrame:
+            known = label_every_document(self._read(version, "versions"), self._read(version, "labels"))
+            return known.select("doc_id", F.col("component").alias(name))
+
+        both = labels(self.latest_version(), "new_component").join(labels(since, "old_component"), "doc_id", "left")
+        changed = ~F.col("old_component").eqNullSafe(F.col("new_component"))
+        return both.where(changed).select("doc_id", "old_component", "new_component")
+
+    def follow_feed(self, source: str, checkpoint_dir: str, max_files: int | None = None) -> int:
         """Apply every new micro-batch of the feed at ``source``; returns the newest version.
 
         Batch b is applied to the newest complete version before it and
         written as version b + 1, so replays and restarts are idempotent.
         """
-        feed = distinct_event_stream(read_feed_stream(self.spark, source))
+        feed = distinct_event_stream(read_feed_stream(self.spark, source, max_files))
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             target = batch_id + 1
@@ -204,12 +217,3 @@ class IncrementalClusters:
         )
         query.awaitTermination()
         return self.latest_version()
-
-
-def version_key_meta():
-    """Version order over stored metadata (time, arrival over corpus, event id)."""
-    return F.struct(
-        F.col("updated_at"),
-        F.when(F.col("source") == "arrival", 1).otherwise(0),
-        F.coalesce(F.col("event_id"), F.lit(-(1 << 63)).cast("bigint")),
-    )

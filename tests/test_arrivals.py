@@ -3,12 +3,13 @@
 import glob
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dupsift.config import JOB
-from dupsift.plans.dedup import find_near_duplicates
+from dupsift.plans.dedup import find_near_duplicates, label_every_document
 from dupsift.sources.tables import coefficients, read_table
 from dupsift.streaming import arrivals as feed
 from dupsift.streaming.incremental import IncrementalClusters
@@ -68,20 +69,45 @@ def test_copy_flags_do_not_change_on_restart(spark, medium, scratch, feed_files)
 def test_hourly_counts_across_batches(spark, medium, scratch, feed_files):
     source = f"{scratch}/source"
     _stage(spark, feed_files, source, 4)
-    split = feed.arrivals_per_hour(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    split = feed.arrivals_per_hour(spark, source, f"{scratch}/out", f"{scratch}/ck", max_files=1)
     whole = feed.arrivals_per_hour(spark, f"{medium}/doc_arrivals.parquet", f"{scratch}/o2", f"{scratch}/c2")
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
 
 
 def test_merge_is_idempotent(spark, medium, scratch):
     path = f"{scratch}/docs"
-    feed.document_table(read_table(spark, medium, "corpus_docs")).write.parquet(path)
+    feed.store_documents(path, feed.document_table(read_table(spark, medium, "corpus_docs")))
     arrivals = read_table(spark, medium, "doc_arrivals")
     once = sorted(map(tuple, feed.merge_arrivals(spark, path, arrivals).collect()))
     twice = sorted(map(tuple, feed.merge_arrivals(spark, path, arrivals).collect()))
     assert once == twice
 
 
+def test_an_unfinished_merge_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/docs"
+    rows = spark.sql("SELECT 1L doc_id, 'h' host, 'old' text, timestamp'2024-01-01' updated_at, 'corpus' source, NULL::bigint event_id")
+    feed.store_documents(path, rows)
+    os.makedirs(f"{path}/state=1")  # what a write leaves behind when it stops midway
+    assert feed.stored_documents(spark, path).collect() == rows.collect()
+    event = (7, 1, "h", "new", datetime(2024, 1, 1), datetime(2024, 1, 2))
+    merged = feed.merge_arrivals(spark, path, spark.createDataFrame([event, event], feed.FEED_SCHEMA))
+    assert [(r.doc_id, r.text, r.source, r.event_id) for r in merged.collect()] == [(1, "new", "arrival", 7)]
+
+
+def test_matches_are_kept_on_restart(spark, medium, scratch, feed_files):
+    source = f"{scratch}/source"
+    coeffs = coefficients(spark, medium)
+    run = find_near_duplicates(read_table(spark, medium, "corpus_docs"), coeffs, JOB, with_components=False)
+    index = feed.bucket_index(run.band_rows, JOB.rows)
+    _stage(spark, feed_files, source, 2)
+    feed.stream_near_duplicate_arrivals(spark, source, index, coeffs, f"{scratch}/out", f"{scratch}/ck")
+    _stage(spark, feed_files, source, 4)
+    resumed = feed.stream_near_duplicate_arrivals(spark, source, index, coeffs, f"{scratch}/out", f"{scratch}/ck")
+    events = feed.dedup_deliveries(read_table(spark, medium, "doc_arrivals"))
+    whole = feed.match_events(events, index, coeffs)
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_incremental_clusters_equal_a_full_run(spark, medium, scratch, feed_files):
     coeffs = coefficients(spark, medium)
     state = IncrementalClusters(spark, f"{scratch}/state", coeffs)
@@ -95,7 +121,14 @@ def test_incremental_clusters_equal_a_full_run(spark, medium, scratch, feed_file
     got = sorted((r.component, r.members) for r in state.clusters().collect())
 
     table = f"{scratch}/docs"
-    feed.document_table(read_table(spark, medium, "corpus_docs")).write.parquet(table)
+    feed.store_documents(table, feed.document_table(read_table(spark, medium, "corpus_docs")))
     docs = feed.merge_arrivals(spark, table, read_table(spark, medium, "doc_arrivals"))
     full = find_near_duplicates(docs.select("doc_id", "text"), coeffs, JOB).clusters()
     assert got == sorted((r.component, r.members) for r in full.collect())
+
+    before = find_near_duplicates(read_table(spark, medium, "corpus_docs"), coeffs, JOB).labels
+    old = {r.doc_id: r.component for r in label_every_document(read_table(spark, medium, "corpus_docs"), before).collect()}
+    new = {r.doc_id: r.doc_id for r in docs.select("doc_id").collect()}
+    new |= {m: component for component, members in got for m in members}
+    changes = {r.doc_id: (r.old_component, r.new_component) for r in state.label_changes().collect()}
+    assert changes == {d: (old.get(d), c) for d, c in new.items() if old.get(d) != c}
