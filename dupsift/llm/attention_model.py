@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 
 CLASSES = 64
+# Fills a text's last window.
+NOTHING = CLASSES
 WIDTH = 16
 WINDOW = 32
 STEP = WINDOW // 2
@@ -78,15 +80,17 @@ def forward(p: Parameters, inputs: np.ndarray, blocked: np.ndarray, first: int)
 
 
 def gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean loss over whole windows and its gradient."""
+    """Mean loss over whole windows and its gradient; ``NOTHING`` may follow a text's end and counts for none."""
     p, grad = unpack(flat), np.zeros_like(flat)
-    g, n = unpack(grad), targets.size
+    inputs = np.minimum(inputs, CLASSES - 1)
     logs, s = forward(p, inputs, np.zeros(inputs.shape, np.float32), 0)
-    at = (np.arange(n), targets.ravel())
+    there = targets.ravel() != NOTHING
+    g, n = unpack(grad), np.count_nonzero(there)
+    at = (np.flatnonzero(there), targets.ravel()[there])
     loss = -float(logs[at].mean())
     d_logits = np.exp(logs)
     d_logits[at] -= 1
-    d_logits /= n
+    d_logits *= there[:, None] / np.float32(n)
     g["out"][:], g["bias"][:] = s["hidden"].T @ d_logits, d_logits.sum(axis=0)
     d_sum = (d_logits @ p["out"].T) * (1 - s["hidden"] ** 2)
     shape, flat_x = s["x"].shape, s["x"].reshape(-1, WIDTH)
@@ -102,7 +106,7 @@ def gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple
     d_x = d_sum + d_queries @ p["query"].T + d_keys @ p["key"].T + d_values @ p["value"].T
     for name, d in (("query", d_queries), ("key", d_keys), ("value", d_values)):
         g[name][:] = flat_x.T @ d
-    np.add.at(g["embed"], inputs.ravel(), d_x)
+    g["embed"][:] = (np.arange(CLASSES)[:, None] == inputs.ravel()).astype(d_x.dtype) @ d_x
     return loss, grad
 
 

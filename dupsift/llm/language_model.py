@@ -10,8 +10,8 @@ times the word's share of all training words that begin in that class; and the
 word's share of the text before it.
 
 Training runs where the data lie: every task improves the shared parameters on
-its own windows, and the results are averaged by the number of windows. All
-training documents give windows, so what is learned grows with the corpus.
+its own windows, and the results are averaged by the number of windows. Windows
+cover the whole of every training document, each within one document.
 
 Beside the model, each document gets a smoothed word-frequency score. Counts
 of the most frequent words are sent to all tasks, up to a fixed number; only
@@ -48,8 +48,6 @@ SHARED_CLASSES = 8
 MEMORY_WEIGHT = 0.1
 SPELLING_WEIGHT = 0.1
 END_CLASS = attention.CLASSES - 1
-SLICE_WORDS = 16
-WORDS_PER_SLICE = 1000
 ROUNDS = 3
 # Steps that a task takes per round at least, going over its windows again if they are few.
 LEAST_STEPS = 400
@@ -171,29 +169,43 @@ def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray,
     return classes, inside, totals / totals.sum(), opening, begun
 
 
+def tokens_in_place(path: str, group: _Group) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subword ids of all texts of a group, how many each word has, and where each text's ids begin."""
+    ids, begins = encode_words(path, group.words())
+    n_ids = np.diff(begins)[group.which]
+    flat = np.repeat(begins[group.which] - (np.cumsum(n_ids) - n_ids), n_ids) + np.arange(int(n_ids.sum()))
+    return ids[flat], n_ids, np.r_[0, np.cumsum(n_ids)][group.words_at]
+
+
+def cut_windows(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Windows of ``WINDOW`` + 1 classes in which each class of ``stream`` is predicted once.
+
+    Text i is ``stream[bounds[i]:bounds[i + 1]]``. No window reaches into another text.
+    """
+    n = -(-np.diff(bounds) // attention.WINDOW)
+    text = np.repeat(np.arange(len(n)), n)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    here = (bounds[text] + number * attention.WINDOW)[:, None] + np.arange(-1, attention.WINDOW)
+    windows = stream.take(here, mode="clip")
+    windows[here < bounds[text, None]] = END_CLASS
+    windows[here >= bounds[text + 1, None]] = attention.NOTHING
+    return windows
+
+
 def _training_windows(texts: DataFrame, path: str, classes: np.ndarray) -> DataFrame:
-    """``(part, classes)``: token classes from every text, one slice for each started thousand words."""
+    """``(classes)``: the windows of the whole of every text, many in a row."""
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            slices = []
-            for text in batch.column(0):
-                words = (text.as_py() or "").encode("utf-8").lower().split()
-                for at in range(0, len(words), WORDS_PER_SLICE):
-                    room = min(WORDS_PER_SLICE, len(words) - at) - SLICE_WORDS
-                    begin = at + (sum(words[at]) * 7919 % (room + 1) if room > 0 else 0)
-                    slices.append((begin == 0, words[begin : begin + SLICE_WORDS], begin + SLICE_WORDS >= len(words)))
-            ids, begins = encode_words(path, [w for _, part, _ in slices for w in part])
-            found, word, end = [], 0, np.array([END_CLASS], np.uint8)
-            for opens, part, closes in slices:
-                inner = shared.value[ids[begins[word] : begins[word + len(part)]]]
-                found += [end] * opens + [inner] + [end] * closes
-                word += len(part)
-            rows = [np.concatenate(found).tobytes()] if found else []
-            yield pa.RecordBatch.from_arrays([pa.array([number] * len(rows), pa.int32()), pa.array(rows, pa.binary())], ["part", "classes"])
-
-    return texts.mapInArrow(cut, "part int, classes binary")
+        hasher = WordHasher(lower=True)
+        for batch in batches:
+            for _, _, data, offsets in text_groups(batch, 0, GROUP_BYTES):
+                tokens, _, ends = tokens_in_place(path, _Group(hasher, data, offsets))
+                stream = np.insert(shared.value[tokens], ends[1:], END_CLASS)
+                windows = cut_windows(stream, ends + np.arange(len(ends)))
+                yield pa.RecordBatch.from_arrays([pa.array([windows.tobytes()], pa.binary())], ["classes"])
+
+    return texts.mapInArrow(cut, "classes binary")
 
 
 def _train(windows: DataFrame, class_share: np.ndarray) -> np.ndarray:
@@ -204,9 +216,9 @@ def _train(windows: DataFrame, class_share: np.ndarray) -> np.ndarray:
 
         def improve(batches: Iterator[pa.RecordBatch], now=now, rate=rate, number=number) -> Iterator[pa.RecordBatch]:
             length = attention.WINDOW + 1
-            streams = [np.frombuffer(row.as_py(), np.uint8) for batch in batches for row in batch.column(1)]
-            cut = [s[: len(s) // length * length].reshape(-1, length) for s in streams]
-            own = np.concatenate(cut)[number::ROUNDS] if cut else np.zeros((0, length), np.uint8)
+            # Each round takes its part of the windows; together they take all.
+            cut = [np.frombuffer(row.as_py(), np.uint8).reshape(-1, length)[number::ROUNDS].copy() for batch in batches for row in batch.column(0)]
+            own = np.concatenate(cut) if cut else np.zeros((0, length), np.uint8)
             if seen := len(own):
                 here = attention.train(now, own, rate, LEAST_STEPS)
                 slots = pa.array(np.arange(attention.SIZE, dtype=np.int32))
@@ -273,12 +285,8 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
                 rare = ~found[which]
                 rare_at = np.r_[0, np.cumsum(rare)][words_at].astype(np.int32)
                 # Token ids of the whole group: each word's ids in place, an end after each text.
-                ids, begins = encode_words(path, group.words())
-                n_ids = np.diff(begins)[which]
-                ends = np.r_[0, np.cumsum(n_ids)][words_at]
+                tokens, n_ids, ends = tokens_in_place(path, group)
                 bounds = ends + np.arange(len(words_at))
-                flat = np.repeat(begins[which] - (np.cumsum(n_ids) - n_ids), n_ids) + np.arange(int(n_ids.sum()))
-                tokens = ids[flat]
                 stream = np.insert(classes[tokens], ends[1:], END_CLASS).astype(np.int64)
                 by_class, new_word = attention.score(parameters, stream, bounds, opening)
                 logs = np.insert(inside[tokens], ends[1:], 0.0) + by_class

@@ -1,6 +1,7 @@
 """Operators on whole corpora, against brute-force versions on small made-up rows."""
 
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -104,6 +105,21 @@ def test_share_of_the_text_before_each_word():
     assert not len(language_model.earlier_in_text(np.zeros(0, np.int64), np.array([0, 0])))
 
 
+def test_training_reads_whole_texts_each_on_its_own(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    texts = ["one two three " * 700, "", None, "four", "five six " * 16]
+    classes = np.arange(1 << 16).astype(np.uint8) % language_model.END_CLASS
+    docs = documents(enumerate(texts)).select("text").coalesce(1)
+    rows = b"".join(r["classes"] for r in language_model._training_windows(docs, path, classes).collect())
+    windows = np.frombuffer(rows, np.uint8).reshape(-1, attention_model.WINDOW + 1)
+    ids = [language_model.encode_words(path, (t or "").encode().split())[0] for t in texts]
+    told = windows[:, 1:][windows[:, 1:] != attention_model.NOTHING]
+    assert told.tolist() == [c for i in ids for c in [*classes[i], language_model.END_CLASS]]
+    # Nothing follows an end within a window but filling.
+    ended = np.cumsum(windows[:, 1:] == language_model.END_CLASS, axis=1)[:, :-1] > 0
+    assert (windows[:, 2:][ended] == attention_model.NOTHING).all()
+
+
 def test_language_model_scores(documents, monkeypatch):
     monkeypatch.setattr(language_model, "SHARED_WORDS", 40)
     pick = random.Random(6)
