@@ -137,20 +137,24 @@ def _regions(docs: DataFrame, taken: np.ndarray, id_col: str, text_col: str) ->
     return rows.mapInArrow(scan, f"doc {rows.schema['doc'].dataType.simpleString()}, {_REGION}")
 
 
-def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """``(start, end, agreeing words)`` of the best overlap of two word sequences.
+def longest_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+    """``(start, end, agreeing words)`` of the longest overlap in which ``MIN_AGREEMENT`` of the words agree.
 
-    Word i of ``doc`` lies over word i - ``shift`` of ``item``. An equal pair
-    gains 1, a different one costs 4; the stretch with the highest sum wins.
+    Word i of ``doc`` lies over word i - ``shift`` of ``item``. Of equally long
+    stretches, the one with the most agreeing words wins.
     """
     low, high = max(0, shift), min(len(doc), len(item) + shift)
     if low >= high:
         return low, low, 0
-    same = doc[low:high] == item[low - shift : high - shift]
-    sums = np.r_[0, np.cumsum(np.where(same, 1, -4))]
-    end = int((sums - np.minimum.accumulate(sums)).argmax())
-    start = int(sums[: end + 1].argmin())
-    return low + start, low + end, int(same[start:end].sum())
+    agreeing = np.r_[0, np.cumsum(doc[low:high] == item[low - shift : high - shift])]
+    # A stretch agrees enough when this sum is no lower at its end than at its start.
+    sums = 100 * agreeing - round(100 * MIN_AGREEMENT) * np.arange(len(agreeing))
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums, "left")
+    lengths = np.arange(len(sums)) - starts
+    longest = np.flatnonzero(lengths == lengths.max())
+    end = int(longest[(agreeing[longest] - agreeing[starts[longest]]).argmax()])
+    start = int(starts[end])
+    return low + start, low + end, int(agreeing[end] - agreeing[start])
 
 
 def find_contamination(
@@ -197,8 +201,8 @@ def find_contamination(
             for i in range(batch.num_rows):
                 doc, item = np.array(column["words"][i].values), np.array(column["item_words"][i].values)
                 shift, first = column["shift"][i].as_py(), column["first"][i].as_py()
-                start, end, agreeing = best_overlap(doc, item, shift)
-                if end - start >= MIN_OVERLAP and agreeing >= MIN_AGREEMENT * (end - start):
+                start, end, agreeing = longest_overlap(doc, item, shift)
+                if end - start >= MIN_OVERLAP:
                     keep.append(i)
                     found.append((first + start, first + end, agreeing))
             columns = [pa.array([f[k] for f in found], pa.int32()) for k in range(3)]

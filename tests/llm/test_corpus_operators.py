@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from dupsift.llm import attention_model, language_model, sharding
-from dupsift.llm.decontamination import find_contamination, remove_contaminated
+from dupsift.llm.decontamination import find_contamination, longest_overlap, remove_contaminated
 from dupsift.llm.mixing import mix_sources
 from dupsift.llm.repeated_spans import multikey_order, remove_repeated_spans
 from dupsift.llm.tool_calls import format_tool_calls
@@ -70,6 +70,29 @@ def test_leaks_are_found_with_replaced_words(spark, documents):
     assert find_contamination(docs.limit(0), bench).count() == find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_count_words_beyond_replaced_ones(spark, documents):
+    pick = random.Random(7)
+    item = prose(pick, 15)
+    # Made-up copies: one word replaced near an end, or three spread out; 80% or more stay equal.
+    places = {1: [2], 2: [12], 3: [0, 2, 14]}
+    copies = {i: " ".join("new" if k in at else w for k, w in enumerate(item.split())) for i, at in places.items()}
+    docs = documents([(i, f"{prose(pick, 30)} {c} {prose(pick, 30)}") for i, c in copies.items()])
+    found = find_contamination(docs, spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert {(r["doc"], r["start"], r["end"], r["agreeing"]) for r in found.collect()} == {(1, 30, 45, 14), (2, 30, 45, 14), (3, 30, 45, 12)}
+
+
+def test_longest_overlap_equals_brute_force():
+    pick = np.random.default_rng(3)
+    for _ in range(200):
+        doc, item, shift = pick.integers(0, 5, 30), pick.integers(0, 5, 20), int(pick.integers(-10, 20))
+        item = np.where(pick.random(20) < 0.7, doc.take(np.arange(20) + shift, mode="wrap"), item)
+        same = [0 <= i - shift < 20 and doc[i] == item[i - shift] for i in range(30)]
+        low, high = max(0, shift), min(30, 20 + shift)
+        enough = [(b - a, sum(same[a:b])) for a in range(low, high) for b in range(a, high + 1) if 5 * sum(same[a:b]) >= 4 * (b - a)]
+        start, end, agreeing = longest_overlap(doc, item, shift)
+        assert (end - start, agreeing) == max(enough) and sum(same[start:end]) == agreeing
+
+
 def test_attention_gradient_matches_differences():
     pick = np.random.default_rng(1)
     flat = attention_model.start(np.full(attention_model.CLASSES, 1 / attention_model.CLASSES)).astype(np.float64)
