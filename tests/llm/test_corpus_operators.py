@@ -1,5 +1,6 @@
 """Operators on whole corpora, against brute-force versions on small made-up rows."""
 
+import json
 import math
 import os
 import random
@@ -234,3 +235,27 @@ def test_tool_calls_are_ordered_checked_and_written(spark):
     assert first[1]["json"] == '{"content":"é","id":"b","role":"tool"}'
     assert first[4]["repeats"] == 2
     assert format_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
+
+
+def test_calls_that_share_an_id_are_all_kept(spark):
+    # Made-up log: one id used for two calls, a third call that uses the second, and rows without ids.
+    calls = spark.createDataFrame(
+        [
+            (1, 1, "call_1", None, "add", '{"x":1}'), (1, 3, "call_1", None, "add", '{"x":2}'), (1, 3, "call_1", None, "add", '{"x":2}'),
+            (1, 5, "b", "call_1", "add", '{"x":3}'), (1, 7, None, None, "add", '{"x":4}'), (1, 7, None, None, "add", '{"x":4}'),
+        ],
+        "conv_id long, turn long, call_id string, after_id string, tool string, arguments string",
+    )
+    results = spark.createDataFrame(
+        [(1, 2, "call_1", "z"), (1, 4, "call_1", "a"), (1, 6, "b", "c"), (None, 8, "b", "d"), (None, 8, "b", "d")],
+        "conv_id long, turn long, call_id string, content string",
+    )
+    tools = spark.createDataFrame([("add", {"x": "BIGINT"}, ["x"])], "tool string, parameters map<string,string>, required array<string>")
+    rows = format_tool_calls(calls, results, tools).collect()
+    told = Counter((r["call_id"], r["nth"], r["kind"], (json.loads(r["json"]).get("arguments") or json.loads(r["json"])).get("x"), json.loads(r["json"]).get("content"), r["problem"], r["repeats"]) for r in rows)
+    assert told == {
+        ("call_1", 1, 0, 1, None, None, 1): 1, ("call_1", 1, 1, None, "z", None, 1): 1, ("call_1", 2, 0, 2, None, None, 2): 1,
+        ("call_1", 2, 1, None, "a", None, 1): 1, ("b", 1, 0, 3, None, None, 1): 1, ("b", 1, 1, None, "c", None, 1): 1,
+        (None, None, 0, 4, None, "no result", 1): 2, ("b", None, 1, None, "d", "no such call", 1): 2,
+    }
+    assert {r["depth"] for r in rows if r["call_id"] == "b" and r["nth"]} == {1}
