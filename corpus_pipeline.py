@@ -40,16 +40,16 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as its source's weight in the mix asks."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS).select(docs.columns)
+    """Every document as often as its source's weight in the mix asks, with the number of the pass as ``epoch``."""
+    return mix_sources(docs, max_repeats=MAX_REPEATS).select(*without(docs, "epoch").columns, "epoch")
 
 
 def sharding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
-    placed = assign_shards(docs, even_layout(SHARDS))
+    """Documents with their shard and their slot in it; passes of one document lie apart."""
+    placed = assign_shards(docs, even_layout(SHARDS)).withColumn("_draw", F.xxhash64("doc_id", "epoch"))
     chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = number_slots(placed, ["doc_id", "text_crc32", "size"], chunks)
-    return numbered.select(*without(docs, "shard", "slot").columns, "shard", "slot")
+    numbered = number_slots(placed, ["_draw", "doc_id", "epoch", "text_crc32", "size"], chunks)
+    return numbered.select(*without(docs, "epoch", "shard", "slot").columns, "shard", "slot")
 
 
 STAGES = [

@@ -8,7 +8,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dupsift.llm import attention_model, language_model, sharding
 from dupsift.llm.decontamination import find_contamination, longest_overlap, remove_contaminated
 from dupsift.llm.mixing import mix_sources
@@ -210,6 +212,17 @@ def test_mix_repeats_small_sources_within_the_limit(documents):
     assert mix_sources(docs.limit(0), max_repeats=2.0).count() == 0
 
 
+def test_passes_of_a_document_lie_apart_in_its_shard(spark, documents):
+    docs = documents((i, f"text number {i}") for i in range(4000)).withColumn("source", F.when(F.col("doc_id") % 4 == 0, "rare").otherwise("web"))
+    rows = corpus_pipeline.sharding(spark, corpus_pipeline.source_mixing(spark, docs, ""), "").collect()
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["doc_id"], r["shard"]].append(r["slot"])
+    repeated = [sorted(s) for s in slots.values() if len(s) > 1]
+    assert len(slots) == 4000 and len(repeated) > 500
+    assert sum(b - a == 1 for a, b, *_ in repeated) < len(repeated) / 10
+
+
 def test_tool_calls_are_ordered_checked_and_written(spark):
     # Made-up calls: a chain, a cycle, bad arguments, a repeated id and a stray result.
     calls = spark.createDataFrame(
