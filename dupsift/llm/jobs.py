@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupsift.llm.decontamination import find_contamination
+from dupsift.llm.hard_negatives import mine_hard_negatives
 from dupsift.llm.language_model import score_documents
+from dupsift.llm.lexical_search import search
 from dupsift.llm.mixing import mix_sources
 from dupsift.llm.page_text import extract_main_text
 from dupsift.llm.quality_rules import apply_quality_rules
@@ -14,6 +16,8 @@ from dupsift.llm.repeated_spans import remove_repeated_spans
 from dupsift.llm.sharding import assign_shards, even_layout, number_slots
 from dupsift.llm.simhash import simhash_components
 from dupsift.llm.token_counts import count_tokens, read_pieces
+from dupsift.llm.web_archives import read_archives, write_archives
+from dupsift.session import new_work_dir
 from dupsift.sources.tables import read_table
 
 SHARDS = 40
@@ -85,3 +89,37 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most of each benchmark item's wording, best first."""
+    found = search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), keep=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training triplets from labelled vectors: an anchor, a near row of its label and near rows of others.
+
+    A seventh of the labels is moved on by one, to see how mining copes with
+    wrong labels. Every fiftieth vector is an anchor.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    found = mine_hard_negatives(rows, rows.where("vec_id % 50 = 0"), id_col="vec_id", vector_col="embedding")
+    return found.withColumnsRenamed({"anchor": "anchor_id", "positive": "positive_id", "negative": "negative_id"}).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page after a round through web archives, with the record that holds its payload."""
+    folder = new_work_dir(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    records = read_archives(spark, folder).where("record_type IS NOT NULL")
+    return records.select(
+        F.substring_index("record_id", ":", -1).try_cast("bigint").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.substring_index("refers_to", ":", -1).try_cast("bigint").alias("refers_to"),
+    )
