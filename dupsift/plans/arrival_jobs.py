@@ -13,7 +13,7 @@ from dupsift.config import JOB
 from dupsift.operators.lsh import band_keys_from_settings
 from dupsift.plans.dedup import signature_table
 from dupsift.session import new_work_dir, reliable
-from dupsift.sources.tables import coefficients, read_table
+from dupsift.sources.tables import coefficients, read_table, read_texts
 from dupsift.streaming import arrivals as feed
 from dupsift.streaming.incremental import IncrementalClusters
 
@@ -56,7 +56,7 @@ def arrivals_per_hour(spark: SparkSession, tables_dir: str, work_dir: str | None
 def stream_near_duplicate_arrivals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the feed, matching each signable event to the stored corpus."""
     coeffs = coefficients(spark, tables_dir)
-    slots = signature_table(read_table(spark, tables_dir, "corpus_docs"), coeffs, JOB, materialise=False)
+    slots = signature_table(read_texts(spark, tables_dir, "corpus_docs"), coeffs, JOB, materialise=False)
     index = reliable(feed.bucket_index(band_keys_from_settings(slots, JOB), JOB.rows))
     work = work_dir or new_work_dir(spark, "arrival-matches")
     return feed.stream_near_duplicate_arrivals(
@@ -68,7 +68,7 @@ def follow_arrivals(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """Clusters of the stored corpus, brought up to date with the feed."""
     work = work_dir or new_work_dir(spark, "incremental")
     state = IncrementalClusters(spark, f"{work}/state", coefficients(spark, tables_dir))
-    state.initialise(read_table(spark, tables_dir, "corpus_docs"))
+    state.initialise(read_texts(spark, tables_dir, "corpus_docs"))
     state.follow_feed(_feed_path(tables_dir), f"{work}/checkpoint")
     return state
 

@@ -11,13 +11,13 @@ from dupsift.operators.review import cluster_members, cluster_texts as cluster_t
 from dupsift.operators.similarity import pair_jaccard, shingle_sets
 from dupsift.plans.dedup import NearDuplicates, find_near_duplicates, label_every_document
 from dupsift.session import new_work_dir, reliable
-from dupsift.sources.tables import coefficients, read_table
+from dupsift.sources.tables import coefficients, read_texts
 
 SKIP_SHORT = JOB.with_(short_docs="skip")
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_docs")
+    return read_texts(spark, tables_dir, "corpus_docs")
 
 
 def _run(spark: SparkSession, tables_dir: str, skip_short: bool = False) -> tuple[NearDuplicates, DataFrame]:

@@ -15,7 +15,7 @@ from dupsift.operators.similarity import pair_jaccard, shingle_sets
 from dupsift.plans.arrival_jobs import follow_arrivals
 from dupsift.plans.dedup import find_near_duplicates, label_every_document, named_components, signature_table
 from dupsift.session import discard, reliable
-from dupsift.sources.tables import coefficients, read_table
+from dupsift.sources.tables import coefficients, read_table, read_texts
 
 LAYOUTS = tuple((JOB.num_perm // rows, rows) for rows in range(2, 9))
 SKIP_SHORT = JOB.with_(short_docs="skip")
@@ -29,7 +29,7 @@ def band_layout_comparison(
     Signatures are computed once and banded anew for each layout. The result
     has one row per layout.
     """
-    docs = read_table(spark, tables_dir, "corpus_docs")
+    docs = read_texts(spark, tables_dir, "corpus_docs")
     slots = signature_table(docs, coefficients(spark, tables_dir), JOB)
     pairs = reliable(judged_pairs(read_table(spark, tables_dir, "pair_judgments"), docs.select("doc_id")))
     found = []
@@ -47,7 +47,7 @@ def band_layout_comparison(
 
 def cluster_cohesion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: exact similarity of its members to the document that deduplication keeps."""
-    docs = read_table(spark, tables_dir, "corpus_docs")
+    docs = read_texts(spark, tables_dir, "corpus_docs")
     labels = reliable(find_near_duplicates(docs, coefficients(spark, tables_dir), SKIP_SHORT).labels)
     clustered = labels.select(F.explode(F.array("node", "component")).alias("doc_id")).distinct()
     sets = reliable(shingle_sets(docs.join(clustered, "doc_id", "left_semi"), JOB))
@@ -73,9 +73,9 @@ def cluster_label_changes(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def new_records_for_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that are near copies neither of stored documents nor of records with smaller ids."""
-    records = read_table(spark, tables_dir, "hub_records")
+    records = read_texts(spark, tables_dir, "hub_records", "id")
     # The prefixes keep the ids of both tables apart and sort stored documents first.
-    stored = read_table(spark, tables_dir, "corpus_docs").select(F.concat(F.lit("0:"), "doc_id").alias("id"), "text")
+    stored = read_texts(spark, tables_dir, "corpus_docs").select(F.concat(F.lit("0:"), "doc_id").alias("id"), "text")
     offered = records.select(F.concat(F.lit("1:"), "id").alias("id"), "text")
     edges = find_near_duplicates(
         stored.unionAll(offered), coefficients(spark, tables_dir), SKIP_SHORT, id_col="id", with_components=False
@@ -86,7 +86,7 @@ def new_records_for_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preset_cluster_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many records each cluster of the job's settings shares with each of the notebook's."""
-    records = read_table(spark, tables_dir, "hub_records")
+    records = read_texts(spark, tables_dir, "hub_records", "id")
 
     def components(settings: MinHashSettings, name: str) -> DataFrame:
         edges = find_near_duplicates(

@@ -22,21 +22,6 @@ from dupsift.session import reliable
 from dupsift.sources.lines import assign_dense_ids
 
 
-def spread(docs: DataFrame, id_col: str) -> DataFrame:
-    """Hash-partition a document table by id when it arrives in fewer read
-    partitions than the cluster has cores (e.g. one small Parquet row group).
-
-    Large inputs arrive in many splits and are left alone: moving their text
-    through a shuffle would cost more than it saves. Partitioning by id also
-    lets the signature aggregation reuse this distribution.
-    """
-    spark = docs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores, id_col)
-    return docs
-
-
 @dataclass
 class NearDuplicates:
     """Intermediate and final tables of one detection run.
@@ -71,8 +56,7 @@ def signature_table(
     materialise: bool = True,
 ) -> DataFrame:
     """Slot columns for every document, written once when ``materialise``."""
-    prepared = spread(docs.select(id_col, text_col), id_col)
-    slots = minhash_slots(prepared, coefficients, settings, id_col, text_col)
+    slots = minhash_slots(docs.select(id_col, text_col), coefficients, settings, id_col, text_col)
     return reliable(slots) if materialise else slots
 
 

@@ -10,29 +10,29 @@ from dupsift.operators import lsh
 from dupsift.operators.minhash import minhash_signatures, slots_to_array
 from dupsift.operators.review import edge_texts as edge_texts_op
 from dupsift.operators.graph import group_clusters
-from dupsift.plans.dedup import named_components, find_near_duplicates, signature_table, spread
+from dupsift.plans.dedup import named_components, find_near_duplicates, signature_table
 from dupsift.session import reliable
 from dupsift.sources.lines import corpus_slice
-from dupsift.sources.tables import coefficients, read_table
+from dupsift.sources.tables import coefficients, read_texts
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_docs")
+    return read_texts(spark, tables_dir, "corpus_docs")
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hub_records")
+    return read_texts(spark, tables_dir, "hub_records", "id")
 
 
 def minhash_signed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job's 32-slot signature of every corpus document."""
-    docs = spread(_corpus(spark, tables_dir).select("doc_id", "text"), "doc_id")
+    docs = _corpus(spark, tables_dir)
     return minhash_signatures(docs, coefficients(spark, tables_dir, JOB.num_perm), JOB)
 
 
 def minhash_unsigned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notebook's 32-slot signature of every hub record."""
-    docs = spread(_records(spark, tables_dir).select("id", "text"), "id")
+    docs = _records(spark, tables_dir)
     return minhash_signatures(docs, coefficients(spark, tables_dir, NOTEBOOK.num_perm), NOTEBOOK, id_col="id")
 
 

@@ -33,7 +33,7 @@ from dupsift.config import JOB
 from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.lsh import band_keys_from_settings, candidate_edges, key_columns
 from dupsift.operators.minhash import Coefficients, minhash_slots
-from dupsift.plans.dedup import label_every_document, spread
+from dupsift.plans.dedup import label_every_document
 from dupsift.session import reliable
 from dupsift.streaming.arrivals import (
     arrival_versions,
@@ -96,7 +96,7 @@ class IncrementalClusters:
     # -- building blocks
 
     def _band_rows(self, docs: DataFrame) -> DataFrame:
-        slots = minhash_slots(spread(docs.select("doc_id", "text"), "doc_id"), self.coefficients, JOB)
+        slots = minhash_slots(docs.select("doc_id", "text"), self.coefficients, JOB)
         return band_keys_from_settings(slots, JOB)
 
     @staticmethod

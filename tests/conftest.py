@@ -14,6 +14,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.dupsift.textPartitions", "8")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dupsift.config import JOB
 from dupsift.operators import judgments as jd
+from dupsift.operators import similarity
 from dupsift.operators.similarity import pair_jaccard, set_similarity_join, shingle_sets
 from dupsift.plans import judgment_jobs
 
@@ -36,6 +37,27 @@ def test_set_join_matches_brute_force(spark):
             assert abs(got[pair] - j) < 1e-12
 
 
+def test_set_join_cuts_large_groups_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_MEMBERS", 4)
+    # 30 copies of one page, 25 near copies that share its boilerplate, and a few others.
+    page = set(range(40))
+    rows = {i: set(page) for i in range(30)} | {100 + i: page - {i} | {1000 + i} for i in range(25)}
+    rows |= {200 + i: {0, 1, 2, 5000 + i} for i in range(10)}
+    got = {(r.src, r.dst): r.jaccard for r in set_similarity_join(_sets(spark, rows), 0.8).collect()}
+    assert got == _brute(rows, 0.8)
+
+
+def test_pairs_of_a_hot_group_are_spread_over_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_MEMBERS", 10)
+    members = spark.range(100).select(F.col("id").alias("doc_id"), F.lit(1).alias("g"), F.lit(100).alias("n"))
+    pairs = similarity.pairs_in_groups(members, ["g"], "n")
+    found = [(r.a.doc_id, r.b.doc_id) for r in pairs.collect()]
+    assert sorted(found) == list(itertools.combinations(range(100), 2))
+    # The join's keys name two blocks besides the group, so no key has more than two blocks' rows.
+    join = next(line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "_i#" in join and "_j#" in join
+
+
 def test_pair_jaccard_of_empty_sets_is_zero(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "src bigint, dst bigint")
     sets = _sets(spark, {1: {5, 6}, 3: {6}})
