@@ -1,12 +1,16 @@
 """Near-duplicate clusters kept current as the arrival feed updates the corpus.
 
-State lives in a folder of numbered versions, ``v=<n>/``, each holding
-three tables and a completion marker written last:
+State lives in a folder of numbered versions, ``v=<n>/``. A version holds what
+its batch changed in three tables, and a completion marker written last:
 
 * ``versions``: per document, its current version (time, source, event id)
   and a SHA-256 digest of its text;
 * ``bands``:    packed job band rows of every document;
-* ``labels``:   (node, component) for every clustered non-root document.
+* ``labels``:   (doc_id, component), a null component for documents that are
+  their cluster's smallest or in no cluster.
+
+A document's rows in a version replace all its earlier ones. Now and then
+``compact`` adds a full copy of the three tables, from which readers start.
 
 Applying a batch of arrivals touches only what can change:
 
@@ -45,6 +49,9 @@ from dupsift.streaming.arrivals import (
 )
 
 _KEYS = ["band_idx", *key_columns(JOB.rows)]
+TABLES = ("versions", "bands", "labels")
+# Readers merge at most this many versions with the last full copy.
+COMPACT_AFTER = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,7 +70,7 @@ class IncrementalClusters:
     # -- state folders
 
     def _path(self, version: int, table: str) -> str:
-        return f"{self.state_dir}/v={version}/{table}"
+        return f"{self.state_dir}/v={version}/{table}".rstrip("/")
 
     def is_complete(self, version: int) -> bool:
         return _exists(self.spark, self._path(version, "done/_SUCCESS"))
@@ -82,16 +89,34 @@ class IncrementalClusters:
         complete = [n for n in numbers if self.is_complete(n)]
         return max(complete) if complete else None
 
-    def _write(self, version: int, versions: DataFrame, bands: DataFrame, labels: DataFrame) -> None:
-        versions.write.mode("overwrite").parquet(self._path(version, "versions"))
-        bands.write.mode("overwrite").parquet(self._path(version, "bands"))
-        labels.write.mode("overwrite").parquet(self._path(version, "labels"))
-        self.spark.createDataFrame([(version,)], "version INT").write.mode("overwrite").parquet(
-            self._path(version, "done")
-        )
+    def _write(self, folder: str, tables: dict[str, DataFrame]) -> None:
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{folder}/done")
+
+    def _full_copy(self, version: int) -> int:
+        """The newest version up to ``version`` that has a full copy."""
+        return next(n for n in range(version, -1, -1) if _exists(self.spark, self._path(n, "full/done/_SUCCESS")))
+
+    def _changes(self, version: int) -> list[int]:
+        """Complete versions after the full copy that readers of ``version`` start from."""
+        return [n for n in range(self._full_copy(version) + 1, version + 1) if self.is_complete(n)]
 
     def _read(self, version: int, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(version, table))
+        full = self.spark.read.parquet(self._path(self._full_copy(version), f"full/{table}"))
+        changes = self._changes(version)
+        if not changes:
+            return full
+        log = self.spark.read.parquet(self._path(changes[0], table)).withColumn("_v", F.lit(changes[0]))
+        for n in changes[1:]:
+            log = log.unionByName(self.spark.read.parquet(self._path(n, table)).withColumn("_v", F.lit(n)))
+        newest = log.groupBy("doc_id").agg(F.max("_v").alias("_v"))
+        return full.join(newest, "doc_id", "left_anti").unionByName(log.join(newest, ["doc_id", "_v"]).select(full.columns))
+
+    def compact(self, version: int) -> None:
+        """Write a full copy of ``version``, so that readers need not merge the versions before."""
+        if self._full_copy(version) < version:
+            self._write(self._path(version, "full"), {name: self._read(version, name) for name in TABLES})
 
     # -- building blocks
 
@@ -117,17 +142,18 @@ class IncrementalClusters:
             return 0
         docs = reliable(document_table(corpus))
         bands = reliable(self._band_rows(docs))
-        labels = connected_components(candidate_edges(bands, JOB.rows))
-        self._write(0, self._version_meta(docs), bands, labels)
+        labels = connected_components(candidate_edges(bands, JOB.rows)).withColumnRenamed("node", "doc_id")
+        self._write(self._path(0, "full"), {"versions": self._version_meta(docs), "bands": bands, "labels": labels})
+        self._write(self._path(0, ""), {})
         return 0
 
     def apply(self, arrivals: DataFrame, base: int, target: int) -> int:
-        """Apply a batch of feed rows to version ``base``, writing version ``target``."""
+        """Apply a batch of feed rows to version ``base``, writing what changes as version ``target``."""
         if self.is_complete(target):
             return target
         old_versions = self._read(base, "versions")
         old_bands = self._read(base, "bands")
-        old_labels = self._read(base, "labels")
+        label_of = self._labels(base)
 
         incoming = latest_versions(arrival_versions(arrivals))
         keyed_old = old_versions.select("doc_id", version_order().alias("_old"), F.col("digest").alias("_od"))
@@ -139,12 +165,9 @@ class IncrementalClusters:
         newer = reliable(newer.withColumn("digest", F.sha2("text", 256)))
         changed = newer.where(F.col("_od").isNull() | (F.col("_od") != F.col("digest"))).select("doc_id", "text")
 
-        new_versions = old_versions.join(newer.select("doc_id"), "doc_id", "left_anti").unionByName(
-            self._version_meta(newer)
-        )
         changed_ids = changed.select(F.col("doc_id").alias("doc_id"))
-        fresh_bands = self._band_rows(changed)
-        bands = reliable(old_bands.join(changed_ids, "doc_id", "left_anti").unionByName(fresh_bands))
+        fresh_bands = reliable(self._band_rows(changed))
+        bands = old_bands.join(changed_ids, "doc_id", "left_anti").unionByName(fresh_bands)
 
         touched_keys = (
             old_bands.join(changed_ids, "doc_id", "left_semi").select(*_KEYS).unionByName(fresh_bands.select(*_KEYS))
@@ -157,7 +180,6 @@ class IncrementalClusters:
             .unionByName(changed_ids)
             .distinct()
         )
-        label_of = old_labels.select(F.col("node").alias("doc_id"), "component")
         seeds = in_touched.join(label_of, "doc_id", "left").select(
             F.coalesce("component", "doc_id").alias("component")
         ).distinct()
@@ -169,25 +191,29 @@ class IncrementalClusters:
 
         local_bands = reliable(bands.join(affected.toDF("doc_id"), "doc_id", "left_semi"))
         local_edges = candidate_edges(local_bands, JOB.rows)
-        local_labels = connected_components(local_edges)
-        labels = old_labels.join(affected.select(F.col("doc_id").alias("node")), "node", "left_anti").unionByName(
-            local_labels
+        local_labels = connected_components(local_edges).withColumnRenamed("node", "doc_id")
+        labels = affected.join(local_labels, "doc_id", "left")
+        self._write(
+            self._path(target, ""), {"versions": self._version_meta(newer), "bands": fresh_bands, "labels": labels}
         )
-        self._write(target, new_versions, bands, labels)
         return target
 
     def clusters(self, version: int | None = None) -> DataFrame:
         """(component, members) of a complete version (the newest by default)."""
         if version is None:
             version = self.latest_version()
-        return group_clusters(self._read(version, "labels"))
+        return group_clusters(self._labels(version), "doc_id")
+
+    def _labels(self, version: int) -> DataFrame:
+        return self._read(version, "labels").where(F.col("component").isNotNull())
 
     def label_changes(self, since: int = 0) -> DataFrame:
         """(doc_id, old_component, new_component) of every document that is new since
         version ``since``, with a null old label, or has another label now."""
 
         def labels(version: int, name: str) -> DataFrame:
-            known = label_every_document(self._read(version, "versions"), self._read(version, "labels"))
+            labels = self._labels(version).withColumnRenamed("doc_id", "node")
+            known = label_every_document(self._read(version, "versions"), labels)
             return known.select("doc_id", F.col("component").alias(name))
 
         both = labels(self.latest_version(), "new_component").join(labels(since, "old_component"), "doc_id", "left")
@@ -208,6 +234,8 @@ class IncrementalClusters:
                 return
             base = max(v for v in range(target) if self.is_complete(v))
             self.apply(batch, base, target)
+            if len(self._changes(target)) >= COMPACT_AFTER:
+                self.compact(target)
 
         query = (
             feed.writeStream.foreachBatch(apply_batch)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dupsift.config import JOB
+from dupsift.operators.minhash import seeded_coefficients
 from dupsift.plans.dedup import find_near_duplicates, label_every_document
 from dupsift.sources.tables import coefficients, read_table
 from dupsift.streaming import arrivals as feed
@@ -132,3 +133,26 @@ def test_incremental_clusters_equal_a_full_run(spark, medium, scratch, feed_file
     new |= {m: component for component, members in got for m in members}
     changes = {r.doc_id: (r.old_component, r.new_component) for r in state.label_changes().collect()}
     assert changes == {d: (old.get(d), c) for d, c in new.items() if old.get(d) != c}
+
+    state.compact(latest)
+    assert sorted((r.component, r.members) for r in state.clusters().collect()) == got
+
+
+def test_one_changed_document_writes_only_its_clusters(spark, scratch):
+    # Made-up pages: ten clusters of three equal pages each.
+    page = "topic {0} first topic {0} second topic {0} third topic {0} fourth".format
+    day = datetime(2026, 1, 1)
+    corpus = spark.createDataFrame(
+        [(i, "h", page(i // 3), day) for i in range(30)], "doc_id long, host string, text string, fetched_at timestamp"
+    )
+    state = IncrementalClusters(spark, f"{scratch}/state", seeded_coefficients(32))
+    state.initialise(corpus)
+    later = datetime(2026, 1, 2)
+    batch = spark.createDataFrame([(1, 4, "h", page(7), later, later)], feed.FEED_SCHEMA)
+    state.apply(batch, 0, 1)
+    written = {t: spark.read.parquet(f"{scratch}/state/v=1/{t}") for t in ("versions", "bands", "labels")}
+    assert [r.doc_id for r in written["versions"].collect()] == [4]
+    assert written["bands"].count() == JOB.bands
+    assert {r.doc_id: r.component for r in written["labels"].collect()} == {3: None, 5: 3, 4: None, 21: 4, 22: 4, 23: 4}
+    clusters = {r.component: r.members for r in state.clusters().collect()}
+    assert clusters == {3: [5], 4: [21, 22, 23]} | {3 * i: [3 * i + 1, 3 * i + 2] for i in range(10) if i not in (1, 7)}
