@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from dupsift.config import JOB
 from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.review import cluster_members, cluster_texts as cluster_texts_op
-from dupsift.operators.similarity import pair_jaccard, shingle_sets
-from dupsift.plans.dedup import NearDuplicates, find_near_duplicates, label_every_document
+from dupsift.operators.lsh import band_keys_from_settings, bucket_stats, key_columns
+from dupsift.operators.overlap import text_overlap
+from dupsift.operators.pivots import remove_by_pivots
+from dupsift.operators.similarity import identical_set_groups, pair_jaccard, pairs_in_groups, shingle_sets
+from dupsift.plans.dedup import NearDuplicates, find_near_duplicates, label_every_document, signature_table
 from dupsift.session import new_work_dir, reliable
 from dupsift.sources.tables import coefficients, read_texts
 
@@ -123,3 +126,33 @@ def verified_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold:
     scored = pair_jaccard(run.edges, reliable(shingle_sets(docs, JOB)))
     kept = scored.where(F.col("jaccard") >= F.lit(threshold)).select("src", "dst")
     return group_clusters(connected_components(kept))
+
+
+def chain_free_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Documents to remove, each with the smallest staying document that closely resembles it.
+
+    Close documents share a band and reach ``threshold`` in shingle Jaccard
+    similarity. Documents with equal shingles have the same neighbours, so the
+    smallest of them stands for all.
+    """
+    docs = _corpus(spark, tables_dir)
+    sets = reliable(shingle_sets(docs, JOB))
+    groups = reliable(identical_set_groups(sets))
+    first = groups.where("doc_id = rep").select("doc_id")
+    slots = signature_table(docs.join(first, "doc_id", "left_semi"), coefficients(spark, tables_dir), SKIP_SHORT, materialise=False)
+    bands = reliable(band_keys_from_settings(slots, SKIP_SHORT))
+    keys = ["band_idx", *key_columns(JOB.rows)]
+    sizes = reliable(bucket_stats(bands, JOB.rows).where("size > 1").select(*keys, "size"))
+    met = pairs_in_groups(bands.join(sizes, keys), keys, "size")
+    pairs = met.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
+    removed = reliable(remove_by_pivots(pair_jaccard(pairs, sets.join(first, "doc_id", "left_semi"), at_least=threshold)))
+    found = groups.join(removed.withColumnRenamed("doc_id", "rep"), "rep", "left")
+    return found.where("kept_id IS NOT NULL OR doc_id != rep").select(
+        "doc_id", F.coalesce("kept_id", "rep").alias("kept_id"), F.coalesce("jaccard", F.lit(1.0)).alias("jaccard")
+    )
+
+
+def host_text_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of hosts that largely hold the same text, such as mirrors."""
+    found = text_overlap(_corpus(spark, tables_dir).select("host", "text"), "host")
+    return found.select(F.col("a").alias("host_a"), F.col("b").alias("host_b"), "overlap")

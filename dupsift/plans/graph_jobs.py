@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupsift.operators import graph
+from dupsift.operators.cores import core_numbers
 from dupsift.session import new_work_dir
 from dupsift.sources.report import write_cluster_report as write_report
 from dupsift.sources.tables import read_table
@@ -70,3 +71,8 @@ def write_cluster_report(spark: SparkSession, tables_dir: str, output_path: str
     path = output_path or new_work_dir(spark, "report")
     write_report(clusters, path)
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def link_graph_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely each node is linked in: high cores hold a giant component together, chains and leaves have core 1."""
+    return core_numbers(_links(spark, tables_dir))
