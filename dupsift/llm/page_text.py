@@ -43,18 +43,25 @@ DROPPED = frozenset(
     "nav header footer aside form script style noscript template head select button textarea iframe svg object"
     " dialog menu canvas audio video".split()
 )
-UNWANTED = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies"
-    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)([\s_-]|$)",
-    re.IGNORECASE,
+# A class or id names furniture when each of its words does, or says only where or how the furniture is.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
+    " disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo"
+    " promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
+)
+PLACES = frozenset(
+    "area article articles bar block bottom box button buttons container content form global icons inner items left link"
+    " links list main mobile page posts primary right secondary section signup site slot stories sub top wrap wrapper".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu form".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)(?:>|\Z)|</?[a-zA-Z][^>]*\Z", re.DOTALL)
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=\s|/|$)", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 MIN_PARAGRAPH = 25
+# Of the best element's score: what a sibling needs to be kept, and what text further off needs to belong to the article.
 SIBLING_SHARE = 0.2
+RIVAL_SHARE = 0.5
 RUNNING_TEXT = frozenset("p h1 h2 h3 h4 blockquote pre ul ol dl table figure".split())
 
 
@@ -69,6 +76,8 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     commas: int = 0
+    # The highest score in this element or any inside it.
+    peak: float = 0.0
 
 
 def _tidy(text: str) -> str:
@@ -80,10 +89,17 @@ def _is_unwanted(name: str, attributes: str) -> bool:
         return True
     if name in ("body", "html", "article", "main") or not attributes.strip():
         return False
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     if "hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in ROLES:
         return True
-    return any(UNWANTED.search(found.get(k, "")) for k in ("class", "id"))
+    return any(_names_furniture(n) for key in ("class", "id") for n in found.get(key, "").split())
+
+
+def _names_furniture(name: str) -> bool:
+    words = {w.lower() for w in _NAME_WORD.findall(name)}
+    return not words.isdisjoint(FURNITURE) and words <= FURNITURE | PLACES
 
 
 def parse(html: str) -> Element:
@@ -197,8 +213,12 @@ def main_text(html: str | None) -> str:
     _score(root)
     best, top = root, 0.0
     for element, done in _walk(root):
-        if done and element.points and (score := element.points * (1 - _density(element))) > top:
-            best, top = element, score
+        if done:
+            score = element.points * (1 - _density(element))
+            inside = [c.peak for c in element.children if isinstance(c, Element)]
+            element.peak = max([score, *inside])
+            if score > top:
+                best, top = element, score
     # Markup that names the article says where it ends.
     around = best
     while around is not None and around.name != "article":
@@ -206,15 +226,21 @@ def main_text(html: str | None) -> str:
     best = around or best
     if best.parent is None or best.name == "article":
         return "\n".join(_blocks(best))
+    # An article laid out in rows or columns has several such elements: go up to what holds them all.
+    holder, path, below = best.parent, {best}, best
+    while below.parent is not None:
+        if any(c.peak >= RIVAL_SHARE * top for c in below.parent.children if isinstance(c, Element) and c is not below):
+            holder = below.parent
+        below = below.parent
+        path.add(below)
     parts: list[str] = []
-    for sibling in best.parent.children:
-        if sibling is best:
-            parts += _blocks(best)
-        elif isinstance(sibling, Element) and not sibling.dropped and sibling.name in BLOCKS:
-            scores = sibling.points * (1 - _density(sibling)) >= SIBLING_SHARE * top
-            reads = sibling.name in RUNNING_TEXT and _density(sibling) < 0.25
-            if scores or reads:
-                parts += _blocks(sibling)
+    for child in holder.children:
+        if child in path:
+            parts += _blocks(child)
+        elif isinstance(child, Element) and not child.dropped and child.name in BLOCKS:
+            reads = child.name in RUNNING_TEXT and _density(child) < 0.25
+            if reads or child.peak >= SIBLING_SHARE * top:
+                parts += _blocks(child)
     return "\n".join(parts)
 
 
