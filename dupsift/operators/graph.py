@@ -25,6 +25,7 @@ Two loops are offered:
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,17 +48,18 @@ def large_star(edges: DataFrame) -> DataFrame:
     smallest of u and its neighbours. Emits (v, m(u)) for every neighbour
     v > u, distinct. Self-loops vanish; every row has src > dst.
     """
+    return _large_star(edges)[0]
+
+
+def _large_star(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The step's result and the stage table that it reads."""
     e = _edges(edges)
     both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionAll(
         e.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
     smallest = reliable(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
+    attached = both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    return attached.select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct(), smallest
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -67,12 +69,24 @@ def small_star(edges: DataFrame) -> DataFrame:
     smaller ends under u and m the smallest of u and S(u). Emits (x, m) for
     every x in {u} and S(u) with x != m, distinct; every row has src > dst.
     """
+    return _small_star(edges)[0]
+
+
+def _small_star(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The step's result and the stage table that it reads."""
     e = _edges(edges)
     oriented = e.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     smallest = reliable(oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     attached = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centres = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return attached.unionAll(centres).where(F.col("src") != F.col("dst")).distinct()
+    return attached.unionAll(centres).where(F.col("src") != F.col("dst")).distinct(), smallest
+
+
+def _written(step: Callable[[DataFrame], tuple[DataFrame, DataFrame]], edges: DataFrame) -> DataFrame:
+    rows, helper = step(edges)
+    out = reliable(rows)
+    discard(helper)
+    return out
 
 
 def edge_changes(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -98,8 +112,8 @@ def alternating_rounds(edges: DataFrame, max_rounds: int | None = 10) -> RoundRe
     for round_no in itertools.count(1):
         if max_rounds is not None and round_no > max_rounds:
             return RoundResult(current, max_rounds, max_rounds == 0)
-        large = reliable(large_star(current))
-        small = reliable(small_star(large))
+        large = _written(_large_star, current)
+        small = _written(_small_star, large)
         converged = edge_changes(large, current).isEmpty() and edge_changes(small, large).isEmpty()
         discard(current, large)
         current = small
@@ -151,8 +165,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ).distinct()
     )
     while not _is_star_forest(current):
-        large = reliable(large_star(current))
-        small = reliable(small_star(large))
+        large = _written(_large_star, current)
+        small = _written(_small_star, large)
         discard(current, large)
         current = small
     # current: (member, centre) in scrambled ids; map back and take the original minimum.
@@ -164,7 +178,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     labels = members.join(smallest.select("centre", "component"), "centre").select("node", "component")
     centres = smallest.select(F.col("centre_node").alias("node"), "component")
-    return labels.unionAll(centres).where(F.col("node") != F.col("component"))
+    out = reliable(labels.unionAll(centres).where(F.col("node") != F.col("component")))
+    discard(current, smallest)
+    return out
 
 
 def group_clusters(labels: DataFrame, node_col: str = "node", component_col: str = "component") -> DataFrame:
