@@ -32,6 +32,8 @@ BITS = 64
 SEED = 42
 # Above this many members an index entry gets the finer index instead of pairs.
 PAIRED_MEMBERS = 128
+# So many keys of index entries, of 17 bytes each, are sent to all executors at most.
+BROADCAST_KEYS = 1 << 20
 _BLOCK = 1 << 16
 
 
@@ -102,7 +104,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         .where("members > 1")
     )
     pairs = shared.where("members = 2").select("src", "dst")
-    several = reliable(entries.join(shared.where("members > 2").select("bit", "rest", "members"), ["bit", "rest"]))
+    keys = reliable(shared.where("members > 2").select("bit", "rest", "members"))
+    # Few keys have more than two members, so all entries need not move a second time to meet them.
+    small_keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    several = reliable(entries.join(small_keys, ["bit", "rest"]))
     few = several.where(F.col("members") <= PAIRED_MEMBERS)
     other = few.select("bit", "rest", F.col("fp").alias("dst"))
     # A pair equal in a whole segment meets at each of its bits; it counts at the first one only.
@@ -122,7 +127,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     hubs = fine.groupBy("which", "rest").agg(F.min("fp").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = fine.join(hubs, ["which", "rest"]).where("fp != src").select("src", F.col("fp").alias("dst"))
     edges = reliable(close.unionAll(stars.distinct()))
-    discard(shared, several, crowded)
+    discard(shared, keys, several, crowded)
     return edges
 
 
@@ -139,14 +144,15 @@ def simhash_components(
     marked = reliable(fingerprints(docs, shingle_words, id_col, text_col))
     distinct = reliable(marked.groupBy("fp").agg(F.min("id").alias("least")))
     edges = fingerprint_links(distinct.select("fp"), max_bits)
-    groups = connected_components(edges).withColumnRenamed("component", "root")
+    groups = connected_components(edges)
     rooted = reliable(
-        distinct.join(groups, F.col("fp") == F.col("node"), "left").select(
+        distinct.join(groups.withColumnRenamed("component", "root"), F.col("fp") == F.col("node"), "left").select(
             "fp", "least", F.coalesce("root", "fp").alias("root")
         )
     )
     least = reliable(rooted.groupBy("root").agg(F.min("least").alias("component")))
     named = reliable(rooted.join(least, "root").select("fp", "component"))
+    discard(distinct, edges, groups, rooted, least)
     return marked.join(named, "fp").select("id", "fp", "component")
 
 
