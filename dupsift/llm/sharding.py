@@ -14,12 +14,13 @@ and all others stay as they are, so rows move only into the new shard.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dupsift.llm.expressions import without
+from dupsift.llm.expressions import bind, without
 from dupsift.session import reliable
 
 ROW_OVERHEAD_BYTES = 16
@@ -47,39 +48,46 @@ def grow(layout: list[Shard], weight: float = 1.0) -> list[Shard]:
     return [*layout, Shard(number, f"added-region-{number}", f"added-rack-{number}", weight)]
 
 
-def _draw(key: Column, name: str, weight: float) -> Column:
-    # 53 hash bits give a uniform number in (0, 1]; -ln(u) / w is an exponential draw of rate w.
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11) + 1) / F.lit(float(1 << 53))
-    return -F.ln(uniform) / F.lit(weight)
+_RACKS = "array<struct<name:string,weight:double,inside:array<struct<name:string,weight:double,number:int>>>>"
+_TREE = f"array<struct<name:string,weight:double,inside:{_RACKS}>>"
 
 
-def _descend(key: Column, children: dict[str, tuple[float, Column]]) -> Column:
-    """The value of the child with the smallest draw."""
-    if len(children) == 1:
-        return next(iter(children.values()))[1]
-    drawn = [F.struct(_draw(key, name, w).alias("draw"), value.alias("value")) for name, (w, value) in children.items()]
-    return F.least(*drawn)["value"]
+def _pick(key: Column, children: Column) -> Column:
+    """The child with the smallest draw; the first of equal ones."""
+
+    def draw(child: Column, place: Column) -> Column:
+        # 53 hash bits give a uniform number in (0, 1]; -ln(u) / w is an exponential draw of rate w.
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11) + 1) / F.lit(float(1 << 53))
+        return F.struct((-F.ln(uniform) / child["weight"]).alias("draw"), place.alias("place"))
+
+    return bind(children, lambda c: F.get(c, F.array_min(F.transform(c, draw))["place"]))
 
 
 def shard_of(key: Column, layout: list[Shard]) -> Column:
-    """The shard number a key belongs to under ``layout``; shards of weight zero get nothing."""
+    """The shard number a key belongs to under ``layout``; shards of weight zero get nothing.
+
+    Only the children of the chosen region and rack are drawn for, so the work
+    for a row grows with the tree's width, not with its leaves.
+    """
     tree: dict[str, dict[str, list[Shard]]] = {}
     for s in layout:
         if s.weight > 0:
             tree.setdefault(s.region, {}).setdefault(s.rack, []).append(s)
     if not tree:
         raise ValueError("the layout has no shard with a positive weight")
-    regions = {}
-    for region, racks in tree.items():
-        inside = {
-            f"{region}/{rack}": (
-                sum(s.weight for s in shards),
-                _descend(key, {f"{region}/{rack}/{s.number}": (s.weight, F.lit(s.number)) for s in shards}),
-            )
+
+    def node(name: str, inside: list[dict]) -> dict:
+        return {"name": name, "weight": sum(child["weight"] for child in inside), "inside": inside}
+
+    regions = [
+        node(region, [
+            node(f"{region}/{rack}", [{"name": f"{region}/{rack}/{s.number}", "weight": s.weight, "number": s.number} for s in shards])
             for rack, shards in racks.items()
-        }
-        regions[region] = (sum(w for w, _ in inside.values()), _descend(key, inside))
-    return _descend(key, regions)
+        ])
+        for region, racks in tree.items()
+    ]
+    whole = F.from_json(F.lit(json.dumps(regions)), _TREE)
+    return _pick(key, _pick(key, _pick(key, whole)["inside"])["inside"])["number"]
 
 
 def assign_shards(

@@ -10,7 +10,7 @@ becomes one line of JSON with sorted keys and no spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dupsift.session import discard, reliable
@@ -86,13 +86,23 @@ def dependency_order(calls: DataFrame) -> DataFrame:
     return step.select(*KEY, "ready_turn", "depth", F.col("_next").isNotNull().alias("cyclic"))
 
 
-def _argument_problem():
+def _kind_of(value: Column) -> Column:
+    """The type of a JSON value. All numbers without a fraction are BIGINT, others DOUBLE, however they are written."""
+    kind = F.schema_of_variant(value)
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
+    return F.when(number.isNull(), kind).when(number == F.floor(number), "BIGINT").otherwise("DOUBLE")
+
+
+def _argument_problem() -> Column:
     """Null when the parsed arguments fit the tool's parameters, else what is wrong first."""
     given = F.map_keys("_types")
     known = F.map_keys("parameters")
-    wrong = F.filter(
-        given, lambda k: F.coalesce(F.element_at("_types", k) != F.element_at("parameters", k), F.lit(False))
-    )
+
+    def differs(name: Column) -> Column:
+        kind, asked = F.element_at("_types", name), F.element_at("parameters", name)
+        return F.coalesce((kind != asked) & ~((asked == "DOUBLE") & (kind == "BIGINT")), F.lit(False))
+
+    wrong = F.filter(given, differs)
     return (
         F.when(F.col("_tool").isNull(), "unknown tool")
         .when(F.col("_types").isNull(), "arguments are not a JSON object")
@@ -108,7 +118,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     ``calls``: conv_id, turn, call_id, after_id, tool, arguments (JSON text).
     ``results``: conv_id, call_id, content and, if known, turn. ``tools``: tool,
     parameters (map of name to JSON type as ``schema_of_variant`` names it),
-    required (array). Other columns are ignored.
+    required (array). Other columns are ignored. Of a tool's several definitions
+    the first by its JSON text counts.
 
     Returns conv_id, call_id, nth, ready_turn, depth, kind (0 call, 1 result),
     json, problem, repeats; sort by these first six. ``problem`` is null for a valid,
@@ -118,21 +129,23 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     answers the nth call. Results without a call are kept with the problem "no
     such call", unanswered calls with "no result". Rows whose conversation or
     call id is null cannot be linked and are kept, each on its own, under the
-    same two problems.
+    same two problems. Arguments that are not valid JSON are written as text,
+    nulls as null.
     """
     one_call = reliable(_numbered(calls, ["turn", "tool", "arguments", "after_id"]))
     if "turn" not in results.columns:
         results = results.withColumn("turn", F.lit(None).cast("bigint"))
     one_result = _numbered(results, ["turn", "content"]).withColumnRenamed("repeats", "result_repeats")
     order = dependency_order(one_call.where(F.col("nth").isNotNull()))
-    schemas = tools.select(F.col("tool").alias("_tool"), "parameters", "required")
+    definition = F.struct("parameters", "required")
+    schemas = tools.groupBy(F.col("tool").alias("_tool")).agg(F.min_by(definition, F.to_json(definition)).alias("_d")).select("_tool", "_d.*")
     parsed = F.try_parse_json("arguments")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     checked = (
         one_call.join(schemas, F.col("tool") == F.col("_tool"), "left")
-        .withColumn("_arguments", parsed)
+        .withColumn("_arguments", F.coalesce(parsed, F.col("arguments").cast("variant")))
         .withColumn("_fields", F.when(is_object, F.col("_arguments").cast("map<string,variant>")))
-        .withColumn("_types", F.transform_values("_fields", lambda _, v: F.schema_of_variant(v)))
+        .withColumn("_types", F.transform_values("_fields", lambda _, v: _kind_of(v)))
         .withColumn("_invalid", _argument_problem())
         .select(*KEY, "turn", "tool", "_arguments", "repeats", "_invalid")
     )
@@ -143,7 +156,7 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         "c.*", F.coalesce("o.ready_turn", "c.turn").alias("ready_turn"), F.coalesce("o.depth", F.lit(0)).alias("depth"),
         F.coalesce("o.cyclic", F.lit(False)).alias("cyclic"),
     )
-    linked = ordered.alias("c").join(one_result.alias("r"), same("c", "r"), "full")
+    linked = ordered.alias("c").join(one_result.alias("r").hint("shuffle_hash"), same("c", "r"), "full")
     has_call, has_result = F.col("c.repeats").isNotNull(), F.col("r.result_repeats").isNotNull()
     call_id = F.coalesce("c.call_id", "r.call_id")
     problem = (
@@ -152,10 +165,11 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         .when(F.col("cyclic"), "circular dependency")
         .when(~has_result, "no result")
     )
+    keep_nulls = {"ignoreNullFields": "false"}
     call_json = F.to_json(
-        F.struct(F.col("_arguments").alias("arguments"), call_id.alias("id"), F.col("tool").alias("name"), F.lit("assistant").alias("role"))
+        F.struct(F.col("_arguments").alias("arguments"), call_id.alias("id"), F.col("tool").alias("name"), F.lit("assistant").alias("role")), keep_nulls
     )
-    result_json = F.to_json(F.struct(F.col("content"), call_id.alias("id"), F.lit("tool").alias("role")))
+    result_json = F.to_json(F.struct(F.col("content"), call_id.alias("id"), F.lit("tool").alias("role")), keep_nulls)
     events = F.array(
         F.struct(F.lit(0).alias("kind"), F.when(has_call, call_json).alias("json"), F.col("repeats")),
         F.struct(F.lit(1).alias("kind"), F.when(has_result, result_json).alias("json"), F.col("result_repeats").alias("repeats")),

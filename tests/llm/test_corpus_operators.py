@@ -188,6 +188,23 @@ def test_shards_follow_weights_and_grow_into_the_new_one_only(spark, documents):
     assert abs(sum(m["a"] == 1 for m in moves) - 10000) < 400
 
 
+def test_thousands_of_shards_equal_a_plain_descent(spark):
+    layout = sharding.even_layout(2000)
+    keys = spark.range(3000)
+    names = sorted({s.region for s in layout} | {f"{s.region}/{s.rack}" for s in layout} | {f"{s.region}/{s.rack}/{s.number}" for s in layout})
+    some = list(range(0, 3000, 300))
+    hashed = keys.where(F.col("id").isin(some)).select("id", F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*[F.xxhash64("id", F.lit(n)) for n in names])).alias("h"))
+    expected = {}
+    for row in hashed.collect():
+        draw = lambda name, weight, h=row["h"]: -math.log(((h[name] % (1 << 64) >> 11) + 1) / (1 << 53)) / weight
+        region = min({s.region for s in layout}, key=lambda r: draw(r, 8))
+        rack = min({s.rack for s in layout if s.region == region}, key=lambda k: draw(f"{region}/{k}", 4))
+        expected[row["id"]] = min((s.number for s in layout if s.rack == rack), key=lambda n: draw(f"{region}/{rack}/{n}", 1))
+    found = dict(keys.select("id", sharding.shard_of(F.col("id"), layout)).collect())
+    assert {i: found[i] for i in some} == expected
+    assert len(set(found.values())) > 1400
+
+
 def test_mix_repeats_small_sources_within_the_limit(documents):
     from pyspark.sql import functions as F
 
@@ -250,6 +267,27 @@ def test_tool_calls_are_ordered_checked_and_written(spark):
     assert format_tool_calls(calls.limit(0), results.limit(0), tools).count() == 0
 
 
+def test_odd_arguments_and_repeated_tools_lose_nothing(spark):
+    # Made-up calls whose arguments are not plain objects, and a tool that is listed three times.
+    arguments = ['{"x":1,"x":2}', "broken {", None, '{"x":1.0,"y":2}', '{"x":1,"y":2.5}', '{"x":1.5,"y":1}', "[1]", '{"x":null,"y":1}']
+    calls = spark.createDataFrame([(1, i, f"c{i}", None, "f", a) for i, a in enumerate(arguments)], "conv_id long, turn long, call_id string, after_id string, tool string, arguments string")
+    results = spark.createDataFrame([(1, f"c{i}", None if i % 2 else "") for i in range(len(arguments))], "conv_id long, call_id string, content string")
+    tool = ("f", {"x": "BIGINT", "y": "DOUBLE"}, ["x"])
+    tools = spark.createDataFrame([tool, tool, ("f", {"z": "STRING"}, ["z"])], "tool string, parameters map<string,string>, required array<string>")
+    linked = format_tool_calls(calls, results, tools)
+    assert "ShuffledHashJoin" in linked._jdf.queryExecution().executedPlan().toString()
+    rows = linked.collect()
+    assert len(rows) == 2 * len(arguments)
+    told = {r["call_id"]: (json.loads(r["json"])["arguments"], r["problem"]) for r in rows if r["kind"] == 0}
+    no_object = "arguments are not a JSON object"
+    assert told == {
+        "c0": (arguments[0], no_object), "c1": (arguments[1], no_object), "c2": (None, no_object), "c3": ({"x": 1, "y": 2}, None),
+        "c4": ({"x": 1, "y": 2.5}, None), "c5": ({"x": 1.5, "y": 1}, "wrong argument type"), "c6": ([1], no_object),
+        "c7": ({"x": None, "y": 1}, "wrong argument type"),
+    }
+    assert {r["call_id"]: json.loads(r["json"])["content"] for r in rows if r["kind"] == 1} == {f"c{i}": None if i % 2 else "" for i in range(len(arguments))}
+
+
 def test_calls_that_share_an_id_are_all_kept(spark):
     # Made-up log: one id used for two calls, a third call that uses the second, and rows without ids.
     calls = spark.createDataFrame(
