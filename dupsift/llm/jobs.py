@@ -15,7 +15,7 @@ from dupsift.llm.quality_rules import apply_quality_rules
 from dupsift.llm.repeated_spans import remove_repeated_spans
 from dupsift.llm.sharding import assign_shards, even_layout, number_slots
 from dupsift.llm.simhash import simhash_components
-from dupsift.llm.token_counts import count_tokens, read_pieces
+from dupsift.llm.token_counts import count_tokens, fit_scores, read_pieces
 from dupsift.llm.web_archives import read_archives, write_archives
 from dupsift.session import new_work_dir
 from dupsift.sources.tables import read_table
@@ -42,8 +42,9 @@ def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words and subword tokens of every document."""
-    return count_tokens(read_table(spark, tables_dir, "documents"), read_pieces()).withColumnRenamed("id", "doc_id")
+    """Words and subword tokens of every document, under piece scores fitted to all of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return count_tokens(docs, fit_scores(docs, read_pieces())).withColumnRenamed("id", "doc_id")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

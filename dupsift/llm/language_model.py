@@ -9,9 +9,10 @@ attention model gives its tokens; what it gives the class of the first token,
 times the word's share of all training words that begin in that class; and the
 word's share of the text before it.
 
-Training runs where the data lie: every task improves the shared parameters on
-its own windows, and the results are averaged by the number of windows. Windows
-cover the whole of every training document, each within one document.
+Training documents are dealt into groups by a hash of their text. Every group
+improves the shared parameters on its own windows, and the results are averaged
+by the number of windows, so how the table is split into tasks has no effect.
+Windows cover the whole of every training document, each within one document.
 
 Beside the model, each document gets a smoothed word-frequency score. Counts
 of the most frequent words are sent to all tasks, up to a fixed number; only
@@ -25,6 +26,8 @@ import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +52,10 @@ MEMORY_WEIGHT = 0.1
 SPELLING_WEIGHT = 0.1
 END_CLASS = attention.CLASSES - 1
 ROUNDS = 3
-# Steps that a task takes per round at least, going over its windows again if they are few.
+# Steps that a group takes per round at least, going over its windows again if they are few.
 LEAST_STEPS = 400
+# Words in a training group, about.
+GROUP_WORDS = 1 << 21
 GROUP_BYTES = 5 << 20
 
 
@@ -193,40 +198,48 @@ def cut_windows(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _training_windows(texts: DataFrame, path: str, classes: np.ndarray) -> DataFrame:
-    """``(classes)``: the windows of the whole of every text, many in a row."""
+    """``(key, classes)``: the windows of the whole of each text; equal texts have equal keys."""
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
-            for _, _, data, offsets in text_groups(batch, 0, GROUP_BYTES):
+            for first, last, data, offsets in text_groups(batch, 0, GROUP_BYTES):
                 tokens, _, ends = tokens_in_place(path, _Group(hasher, data, offsets))
                 stream = np.insert(shared.value[tokens], ends[1:], END_CLASS)
-                windows = cut_windows(stream, ends + np.arange(len(ends)))
-                yield pa.RecordBatch.from_arrays([pa.array([windows.tobytes()], pa.binary())], ["classes"])
+                bounds = ends + np.arange(len(ends))
+                windows = cut_windows(stream, bounds)
+                at = np.r_[0, np.cumsum(-(-np.diff(bounds) // attention.WINDOW))] * windows.shape[1]
+                rows = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(windows.tobytes())])
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), rows], ["key", "classes"])
 
-    return texts.mapInArrow(cut, "classes binary")
+    return texts.select("text", F.xxhash64("text").alias("key")).mapInArrow(cut, "key bigint, classes binary")
 
 
-def _train(windows: DataFrame, class_share: np.ndarray) -> np.ndarray:
-    """Parameters after ``ROUNDS`` rounds of local passes and averaging."""
+def _train(windows: DataFrame, class_share: np.ndarray, groups: int) -> np.ndarray:
+    """Parameters after ``ROUNDS`` rounds of passes over each group and averaging."""
     parameters = attention.start(class_share)
+    grouped = windows.select(F.pmod("key", F.lit(groups)).alias("group"), "key", "classes")
+    dealt = grouped.repartition("group").sortWithinPartitions("group", "key")
     for number in range(ROUNDS):
         now, rate = parameters, 0.02 / (1 + 2 * number)
 
         def improve(batches: Iterator[pa.RecordBatch], now=now, rate=rate, number=number) -> Iterator[pa.RecordBatch]:
             length = attention.WINDOW + 1
-            # Each round takes its part of the windows; together they take all.
-            cut = [np.frombuffer(row.as_py(), np.uint8).reshape(-1, length)[number::ROUNDS].copy() for batch in batches for row in batch.column(0)]
-            own = np.concatenate(cut) if cut else np.zeros((0, length), np.uint8)
-            if seen := len(own):
+            rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(2), strict=True))
+            for _, texts in groupby(rows, itemgetter(0)):
+                # Each round takes its part of the windows; together they take all.
+                whole = np.frombuffer(b"".join(classes.as_py() for _, classes in texts), np.uint8)
+                own = whole.reshape(-1, length)[number::ROUNDS]
+                if not (seen := len(own)):
+                    continue
                 here = attention.train(now, own, rate, LEAST_STEPS)
                 slots = pa.array(np.arange(attention.SIZE, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [slots, pa.array(here.astype(np.float64) * seen), pa.array(np.full(attention.SIZE, seen, np.int64))], ["slot", "total", "seen"]
                 )
 
-        sums = windows.mapInArrow(improve, "slot int, total double, seen bigint").groupBy("slot").agg(
+        sums = dealt.mapInArrow(improve, "slot int, total double, seen bigint").groupBy("slot").agg(
             (F.sum("total") / F.sum("seen")).alias("mean")
         )
         parameters = parameters.copy()
@@ -260,7 +273,7 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     frequent, frequent_n, least = _frequent(words, SHARED_WORDS)
     classes, inside, shares, opening, begun = _token_classes(words, path, n_texts)
     windows = reliable(_training_windows(learned, path, classes))
-    parameters = _train(windows, shares)
+    parameters = _train(windows, shares, 1 + train_tokens // GROUP_WORDS)
     discard(windows)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, frequent_n, classes, inside, opening, begun, parameters))
 

@@ -20,12 +20,12 @@ SYMBOLS = "#*$%&|<>"
 # Marks that prose uses sparingly; a line with one in ten characters of these is not prose.
 LOUD_MARKS = SYMBOLS + "{}[]\\^~=_!?"
 MENU_SEPARATORS = "|»›•·"
-# Notices of pages and licences, searched in short lines only.
+# Notices of pages and licences. A line is one when these make up a thirtieth of it or more; in longer lines they are mentions.
 NOTICES = (
-    "all rights reserved|licensed under|creative commons|copyright|©|cookie|javascript"
+    "all rights reserved|licensed under|creative commons|copyright|©( ?[0-9]{4})?|cookie|javascript"
     "|terms of (use|service)|privacy policy|click here|sign (in|up)|log ?in|subscribe"
 )
-NOTICE_MAX_CHARS = 200
+NOTICE_SHARE = 30
 
 WINDOW = 3
 MIN_WORDS = 50
@@ -81,7 +81,8 @@ def line_passes(line: Column) -> Column:
     loud = count_of(line, LOUD_MARKS) * 10 > F.length(line)
     separators = count_of(line, MENU_SEPARATORS)
     menu = (separators >= 3) & (separators * 30 >= F.length(line))
-    notice = F.when(F.length(line) <= NOTICE_MAX_CHARS, F.lower(line).rlike(NOTICES)).otherwise(False)
+    told = F.length(line) - F.length(F.regexp_replace(F.lower(line), NOTICES, ""))
+    notice = (told > 0) & (told * NOTICE_SHARE >= F.length(line))
     return ~(loud | menu | notice)
 
 

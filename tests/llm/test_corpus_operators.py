@@ -136,8 +136,9 @@ def test_training_reads_whole_texts_each_on_its_own(documents):
     texts = ["one two three " * 700, "", None, "four", "five six " * 16]
     classes = np.arange(1 << 16).astype(np.uint8) % language_model.END_CLASS
     docs = documents(enumerate(texts)).select("text").coalesce(1)
-    rows = b"".join(r["classes"] for r in language_model._training_windows(docs, path, classes).collect())
-    windows = np.frombuffer(rows, np.uint8).reshape(-1, attention_model.WINDOW + 1)
+    rows = [r["classes"] for r in language_model._training_windows(docs, path, classes).collect()]
+    assert len(rows) == len(texts)
+    windows = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, attention_model.WINDOW + 1)
     ids = [language_model.encode_words(path, (t or "").encode().split())[0] for t in texts]
     told = windows[:, 1:][windows[:, 1:] != attention_model.NOTHING]
     assert told.tolist() == [c for i in ids for c in [*classes[i], language_model.END_CLASS]]
@@ -162,6 +163,9 @@ def test_language_model_scores(documents, monkeypatch):
         assert rows[i]["held_out"] == (i in held_out)
         assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (len(t), sum(w in counts for w in t), total)
         assert math.isclose(rows[i]["base_score"], base, rel_tol=1e-9)
+    # However the table is split, the scores stay.
+    again = {r["id"]: r["score"] for r in language_model.score_documents(docs.repartition(7)).collect()}
+    assert all(math.isclose(again[i], rows[i]["score"], rel_tol=1e-4) for i in texts)
     usual = [i for i in held_out if i < 300]
     assert sum(rows[i]["score"] for i in usual) > sum(rows[i]["base_score"] for i in usual)
 

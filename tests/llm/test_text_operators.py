@@ -9,7 +9,7 @@ import xxhash
 from dupsift.llm.page_text import extract_main_text, main_text
 from dupsift.llm.quality_rules import apply_quality_rules
 from dupsift.llm.simhash import fingerprints, keep_one_of_each, simhash_components
-from dupsift.llm.token_counts import PieceCounter, count_tokens
+from dupsift.llm.token_counts import PieceCounter, count_tokens, fit_scores
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -132,6 +132,17 @@ def test_token_counts_equal_brute_force(documents):
         assert found[i] == (len(words), sum(slow_count("▁" + w, pieces) for w in words))
 
 
+def test_scores_are_fitted_to_the_documents(documents):
+    pieces = {"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -1.0, "▁a": -5.0, "▁ab": -1.0, "zz": -1.0}
+    docs = documents([(1, "ab ab ab ab a"), (2, "b ab"), (3, None), (4, "é")])
+    fitted = fit_scores(docs.repartition(3), pieces)
+    # Five times ▁ab, one each of ▁b as two pieces and of ▁a; é is no piece, but the ▁ before it is.
+    uses = {"▁ab": 5, "▁": 3, "b": 1, "a": 1} if fitted["a"] > fitted["zz"] else {"▁ab": 5, "▁": 2, "b": 1, "▁a": 1}
+    total = sum(uses.values()) + 0.1 * len(pieces)
+    assert {p: round(s, 9) for p, s in fitted.items()} == {p: round(math.log((uses.get(p, 0) + 0.1) / total), 9) for p in pieces}
+    assert fit_scores(docs.limit(0), pieces) == pieces
+
+
 def test_token_counts_do_not_depend_on_what_was_learned_before():
     counter = PieceCounter({"▁": -1.0, "a": -math.log(3), "aa": -1.5})
     counter.learn([b"aaa", b"aab"])
