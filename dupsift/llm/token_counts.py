@@ -7,8 +7,8 @@ computed once and shared by every pre-token that starts with it. The piece
 count at each pre-token's end is kept and looked up for each occurrence.
 
 The scores are those of a unigram model for the given pieces: the log of each
-piece's share of all pieces, fitted to the documents in a few rounds. Each round
-splits every distinct word under the scores so far and counts the pieces anew.
+piece's share of all pieces, fitted to the documents. A round splits every
+distinct word under the scores so far and counts the pieces anew.
 
 Documents never leave their task; only ids and counts are returned.
 """
@@ -29,7 +29,8 @@ from dupsift.session import discard, reliable
 SPACE_MARK = "▁"
 # Counts kept between batches of a task; the table starts anew beyond this size.
 KEPT_COUNTS = 500_000
-ROUNDS = 2
+# Each further round costs about as much as the counting itself.
+ROUNDS = 1
 # Counted for every piece besides its uses, so that unused ones stay possible.
 LEAST_USES = 0.1
 
