@@ -1,38 +1,88 @@
-"""A small causal self-attention model in numpy.
+"""A small causal self-attention model of subword ids in numpy.
 
-One attention head reads a window of token classes and predicts the class of
-the next token. Windows overlap: the first half of each is context only, the
-second half is scored, so every token is scored once with at least half a
-window behind it. Positions enter as a learned bias per distance.
+One attention head reads a window of ids and predicts the next id in two
+steps: its class by a softmax, then the id within the class by left and right
+turns through a binary tree, each turn a logistic decision. Ids of frequent
+tokens are alone in their class and need no turn. Windows overlap: the first
+half of each is context only, the second half is scored, so every token is
+scored once with at least half a window behind it. Positions enter as a
+learned bias per distance.
+
+Ids are numbered by class, and the last one ends a text.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 CLASSES = 64
-# Fills a text's last window.
-NOTHING = CLASSES
 WIDTH = 16
 WINDOW = 32
 STEP = WINDOW // 2
-_CHUNK = 2048
-_BATCH = 32
+_CHUNK = 512
+_BATCH = 128
+# Rows learn faster than what all ids share, since a step uses few of them.
+_ROW_RATE = np.float32(6)
 # Keeps exponentials finite in single precision.
 _LARGEST = np.float32(80)
+_SCALE = np.float32(WIDTH**-0.5)
 
 SHAPES = {
-    "embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-    "mix": (WIDTH, WIDTH), "distance": (WINDOW,), "out": (WIDTH, CLASSES), "bias": (CLASSES,),
+    "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (WIDTH, WIDTH),
+    "distance": (WINDOW,), "out": (WIDTH, CLASSES), "bias": (CLASSES,),
 }
 SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
 _DISTANCE = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
-_AHEAD = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
-
-Parameters = dict[str, np.ndarray]
 
 
-def unpack(flat: np.ndarray) -> Parameters:
+class Tree(NamedTuple):
+    """Class of every id, and its turns through the tree of its class."""
+
+    classes: np.ndarray
+    # Id i passes nodes[bounds[i]:bounds[i + 1]] and turns right at those with turn 1, left at -1.
+    bounds: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    # Each node's log odds of a right turn by the counts of the ids below it.
+    odds: np.ndarray
+
+    def way(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that ``ids`` pass and the turns taken there, with the place in ``ids`` of each."""
+        n = self.bounds[ids + 1] - self.bounds[ids]
+        step = np.repeat(self.bounds[ids] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+        return np.repeat(np.arange(len(ids)), n), self.nodes[step], self.turns[step]
+
+
+class Model(NamedTuple):
+    """What all ids share, as one flat vector, and one row for each id as input, then one for each tree node."""
+
+    flat: np.ndarray
+    rows: np.ndarray
+
+
+def grow_tree(classes: np.ndarray, counts: np.ndarray) -> Tree:
+    """Halve the ids of each class by their ``counts`` until every id is alone; ``classes`` ascend."""
+    low, high = (np.searchsorted(classes, classes, side) for side in ("left", "right"))
+    below, odds = np.r_[0.0, np.cumsum(counts, dtype=np.float64)], np.zeros(len(classes), np.float32)
+    ids, nodes, turns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+    left = np.flatnonzero(high - low > 1)
+    while len(left):
+        a, b = low[left], high[left]
+        half = np.searchsorted(below, (below[a] + below[b]) / 2).clip(a + 1, b - 1)
+        odds[half] = np.log((below[b] - below[half]) / (below[half] - below[a]))
+        right = left >= half
+        ids.append(left), nodes.append(half), turns.append(np.where(right, np.float32(1), np.float32(-1)))
+        low[left], high[left] = np.where(right, half, a), np.where(right, b, half)
+        left = left[high[left] - low[left] > 1]
+    owner = np.concatenate(ids)
+    order = np.argsort(owner, kind="stable")
+    bounds = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(classes)))]
+    return Tree(classes, bounds, np.concatenate(nodes)[order], np.concatenate(turns)[order], odds)
+
+
+def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     """Views of one flat vector by parameter name."""
     out, at = {}, 0
     for name, shape in SHAPES.items():
@@ -41,104 +91,134 @@ def unpack(flat: np.ndarray) -> Parameters:
     return out
 
 
-def start(class_share: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Initial parameters; the output bias starts at the classes' log shares."""
-    flat = np.random.default_rng(seed).normal(0, 0.25, SIZE).astype(np.float32)
+def start(class_share: np.ndarray, ids: int, seed: int = 0) -> Model:
+    """A model that predicts corpus shares: biases are the classes' log shares, tree nodes have no weights yet."""
+    pick = np.random.default_rng(seed)
+    flat = pick.normal(0, 0.25, SIZE).astype(np.float32)
     p = unpack(flat)
     p["distance"][:] = 0
     p["bias"][:] = np.log(class_share + 1e-6)
-    return flat
+    return Model(flat, np.r_[pick.normal(0, 0.25, (ids, WIDTH)), np.zeros((ids, WIDTH))].astype(np.float32))
+
+
+def _nearness(distance: np.ndarray) -> np.ndarray:
+    return np.where(_DISTANCE < 0, distance.dtype.type(0), np.exp(distance)[np.maximum(_DISTANCE, 0)])
+
 
+def _turn_odds(model: Model, tree: Tree, hidden: np.ndarray, nodes: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Log odds of each turn taken, given the hidden state it is taken in."""
+    rows = model.rows.take(nodes + len(tree.classes), axis=0)
+    return np.clip(turns * (np.einsum("ij,ij->i", rows, hidden) + tree.odds[nodes]), -_LARGEST, _LARGEST)
 
-def forward(p: Parameters, inputs: np.ndarray, blocked: np.ndarray, first: int) -> tuple[np.ndarray, dict]:
-    """Log probabilities of the next class at window positions from ``first`` on.
 
-    ``inputs`` and ``blocked`` have one row per window; blocked positions are
-    never looked at. Returns what the backward pass needs as well.
+def _row_sums(place: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the ``rows`` that share a place, for places 0 to ``n`` - 1."""
+    slots = (place[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    return np.bincount(slots, rows.ravel(), n * WIDTH).reshape(n, WIDTH).astype(rows.dtype)
+
+
+def gradient(model: Model, tree: Tree, windows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Mean loss over ``windows``, the gradient of the flat vector, then rows in use, their gradients and uses.
+
+    Windows hold ``WINDOW`` + 1 ids. Ids beyond the last fill places after a text's end and count for none.
     """
-    x = p["embed"][inputs]
-    flat = x.reshape(-1, WIDTH)
-    keys = (flat @ p["key"]).reshape(x.shape)
-    values = (flat @ p["value"]).reshape(x.shape)
-    asks = x[:, first:]
-    queries = (asks.reshape(-1, WIDTH) @ p["query"]).reshape(asks.shape)
-    scores = queries @ keys.transpose(0, 2, 1)
-    scores *= np.float32(WIDTH**-0.5)
-    scores += p["distance"][np.maximum(_DISTANCE[first:], 0)] + _AHEAD[first:]
-    scores -= blocked[:, None, :] * np.float32(1e9)
-    scores -= scores.max(axis=2, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=2, keepdims=True)
-    seen = scores @ values
-    hidden = np.tanh(asks + (seen.reshape(-1, WIDTH) @ p["mix"]).reshape(asks.shape)).reshape(-1, WIDTH)
-    logits = hidden @ p["out"]
-    logits += p["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    total = np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    logits -= total
-    return logits, {"x": x, "keys": keys, "values": values, "queries": queries, "weights": scores, "seen": seen, "hidden": hidden}
-
-
-def gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean loss over whole windows and its gradient; ``NOTHING`` may follow a text's end and counts for none."""
+    flat, rows = model
     p, grad = unpack(flat), np.zeros_like(flat)
-    inputs = np.minimum(inputs, CLASSES - 1)
-    logs, s = forward(p, inputs, np.zeros(inputs.shape, np.float32), 0)
-    there = targets.ravel() != NOTHING
-    g, n = unpack(grad), np.count_nonzero(there)
-    at = (np.flatnonzero(there), targets.ravel()[there])
-    loss = -float(logs[at].mean())
-    d_logits = np.exp(logs)
-    d_logits[at] -= 1
-    d_logits *= there[:, None] / np.float32(n)
-    g["out"][:], g["bias"][:] = s["hidden"].T @ d_logits, d_logits.sum(axis=0)
-    d_sum = (d_logits @ p["out"].T) * (1 - s["hidden"] ** 2)
-    shape, flat_x = s["x"].shape, s["x"].reshape(-1, WIDTH)
-    g["mix"][:] = s["seen"].reshape(-1, WIDTH).T @ d_sum
+    g, kind, end = unpack(grad), flat.dtype, len(tree.classes) - 1
+    inputs, targets = np.minimum(windows[:, :-1], end).ravel(), windows[:, 1:].ravel()
+    shape = (len(windows), WINDOW, WIDTH)
+    x = rows.take(inputs, axis=0)
+    queries, keys, values = ((x @ p[name]).reshape(shape) for name in ("query", "key", "value"))
+    queries *= _SCALE
+    weights = queries @ keys.transpose(0, 2, 1)
+    np.exp(np.clip(weights, -_LARGEST, _LARGEST, out=weights), out=weights)
+    weights *= _nearness(p["distance"])
+    ones = np.ones(CLASSES, kind)
+    weights /= (weights @ ones[:WINDOW])[:, :, None]
+    seen = (weights @ values).reshape(-1, WIDTH)
+    hidden = np.tanh(x + seen @ p["mix"])
+    shares = hidden @ p["out"]
+    shares += p["bias"]
+    np.exp(np.clip(shares, -_LARGEST, _LARGEST, out=shares), out=shares)
+
+    there = np.flatnonzero(targets <= end)
+    told, part = targets[there], kind.type(1 / max(len(there), 1))
+    classes = tree.classes[told]
+    total = shares @ ones
+    loss = np.log(total[there]).sum() - np.log(shares[there, classes]).sum()
+    counted = np.zeros(len(targets), kind)
+    counted[there] = part
+    shares *= (counted / total)[:, None]
+    shares[there, classes] -= part
+    d_hidden = shares @ p["out"].T
+    g["out"][:], g["bias"][:] = hidden.T @ shares, np.ones(len(shares), kind) @ shares
+
+    place, nodes, turns = tree.way(told)
+    behind = hidden.take(there[place], axis=0)
+    odds = _turn_odds(model, tree, behind, nodes, turns)
+    loss += np.log1p(np.exp(-odds)).sum()
+    d_odds = (-part * turns / (1 + np.exp(odds))).astype(kind)[:, None]
+    d_hidden += _row_sums(there[place], d_odds * rows.take(nodes + end + 1, axis=0), len(targets))
+
+    d_sum = d_hidden * (1 - hidden**2)
+    g["mix"][:] = seen.T @ d_sum
     d_seen = (d_sum @ p["mix"].T).reshape(shape)
-    d_values = (s["weights"].transpose(0, 2, 1) @ d_seen).reshape(-1, WIDTH)
-    d_weights = d_seen @ s["values"].transpose(0, 2, 1)
-    d_scores = s["weights"] * (d_weights - (d_weights * s["weights"]).sum(axis=2, keepdims=True))
+    d_values = (weights.transpose(0, 2, 1) @ d_seen).reshape(-1, WIDTH)
+    d_scores = d_seen @ values.transpose(0, 2, 1)
+    # The weighted mean of a row's gradients is that of its outcome.
+    d_scores -= np.einsum("ijk,ijk->ij", d_seen, seen.reshape(shape))[:, :, None]
+    d_scores *= weights
     g["distance"][:] = np.bincount(np.maximum(_DISTANCE, 0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW)
-    d_scores = d_scores * WIDTH**-0.5
-    d_queries = (d_scores @ s["keys"]).reshape(-1, WIDTH)
-    d_keys = (d_scores.transpose(0, 2, 1) @ s["queries"]).reshape(-1, WIDTH)
+    d_queries = (d_scores @ keys).reshape(-1, WIDTH) * _SCALE
+    d_keys = (d_scores.transpose(0, 2, 1) @ queries).reshape(-1, WIDTH)
     d_x = d_sum + d_queries @ p["query"].T + d_keys @ p["key"].T + d_values @ p["value"].T
     for name, d in (("query", d_queries), ("key", d_keys), ("value", d_values)):
-        g[name][:] = flat_x.T @ d
-    g["embed"][:] = (np.arange(CLASSES)[:, None] == inputs.ravel()).astype(d_x.dtype) @ d_x
-    return loss, grad
+        g[name][:] = x.T @ d
 
+    uses = np.bincount(inputs, minlength=len(rows)) + np.bincount(nodes + end + 1, minlength=len(rows))
+    used, place = np.flatnonzero(uses), np.empty(len(rows), np.int64)
+    place[used] = np.arange(len(used))
+    d_rows = _row_sums(place[np.r_[inputs, nodes + end + 1]], np.concatenate([d_x, d_odds * behind]), len(used))
+    return float(loss) * float(part), grad, used, d_rows, uses[used]
 
-def train(flat: np.ndarray, windows: np.ndarray, rate: float, least_steps: int = 1, seed: int = 0) -> np.ndarray:
-    """Adam over ``windows``, rows of ``WINDOW`` + 1 classes: one pass, or as many as ``least_steps`` take."""
-    flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
+
+def train(model: Model, tree: Tree, windows: np.ndarray, rate: float, least_steps: int = 1, seed: int = 0) -> tuple[Model, np.ndarray]:
+    """One pass over ``windows``, or as many as ``least_steps`` take; also how often each row was used.
+
+    The flat vector follows Adam; rows, of which a step uses few, follow Adagrad.
+    """
+    flat, rows = model.flat.copy(), model.rows.copy()
+    model, mean, square = Model(flat, rows), np.zeros_like(flat), np.zeros_like(flat)
+    past, uses = np.zeros(len(rows), np.float32), np.zeros(len(rows), np.int64)
     pick, step = np.random.default_rng(seed), 0
     while True:
         order = pick.permutation(len(windows))
         for i in range(0, len(order), _BATCH):
             step += 1
-            rows = windows[order[i : i + _BATCH]].astype(np.int64)
-            _, grad = gradient(flat, rows[:, :-1], rows[:, 1:])
+            _, grad, used, d_rows, n = gradient(model, tree, windows[order[i : i + _BATCH]].astype(np.int64))
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad**2 - square)
             flat -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+            past[used] += np.einsum("ij,ij->i", d_rows, d_rows) / WIDTH
+            rows[used] -= np.float32(rate) * _ROW_RATE * d_rows / (np.sqrt(past[used]) + np.float32(1e-7))[:, None]
+            uses[used] += n
         if step >= least_steps:
-            return flat
+            return model, uses
 
 
-def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of every class in ``classes`` given those before it in its text,
-    and that of a new word beginning there; ``opening`` is the share of each class that begins words.
+def score(model: Model, tree: Tree, ids: np.ndarray, bounds: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probabilities given what stands before in the text: of each id's class, of the id
+    within its class, and of a new word beginning there; ``opening`` is the share of each class that begins words.
 
-    Text i is ``classes[bounds[i]:bounds[i + 1]]`` and ends with the end class,
+    Text i is ``ids[bounds[i]:bounds[i + 1]]`` and ends with the last id,
     which also stands before each text's first token.
     """
-    p, out, opens = unpack(flat), np.empty(len(classes), np.float32), np.empty(len(classes), np.float32)
-    # What a class contributes as query, key and value does not depend on its place.
-    embed, values = p["embed"], p["embed"] @ p["value"]
-    queries, keys = embed @ p["query"] * np.float32(WIDTH**-0.5), embed @ p["key"]
-    nearness = np.where(_DISTANCE < 0, np.float32(0), np.exp(p["distance"])[np.maximum(_DISTANCE, 0)])[STEP:]
+    p, end = unpack(model.flat), len(tree.classes) - 1
+    out, inside, opens = np.zeros((3, len(ids)), np.float32)
+    # What an id contributes as query, key and value does not depend on its place.
+    embed = model.rows[: end + 1]
+    queries, keys, values = embed @ p["query"] * _SCALE, embed @ p["key"], embed @ p["value"]
+    nearness = _nearness(p["distance"])[STEP:]
     ones = np.ones(CLASSES, np.float32)
     sums = np.stack([ones, opening.astype(np.float32)], axis=1)
     sizes = np.diff(bounds)
@@ -146,15 +226,14 @@ def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray, opening: np
     text = np.repeat(np.arange(len(sizes)), blocks)
     number = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     begins = bounds[:-1][text] + number * STEP
-    end_class = classes[-1] if len(classes) else 0
     for i in range(0, len(begins), _CHUNK):
         # The input at a position is the token before it.
         here = begins[i : i + _CHUNK, None] + np.arange(-STEP, STEP)
         low, high = bounds[:-1][text[i : i + _CHUNK], None], bounds[1:][text[i : i + _CHUNK], None]
-        inputs = np.where(here > low, classes.take(here - 1, mode="clip"), end_class)
+        inputs = np.where(here > low, ids.take(here - 1, mode="clip"), end)
         asks = inputs[:, STEP:]
         weights = queries.take(asks, axis=0) @ keys.take(inputs, axis=0).transpose(0, 2, 1)
-        np.exp(np.minimum(weights, _LARGEST, out=weights), out=weights)
+        np.exp(np.clip(weights, -_LARGEST, _LARGEST, out=weights), out=weights)
         weights *= nearness
         weights *= (here >= low)[:, None, :]
         seen = (weights @ values.take(inputs, axis=0)).reshape(-1, WIDTH)
@@ -162,11 +241,15 @@ def score(flat: np.ndarray, classes: np.ndarray, bounds: np.ndarray, opening: np
         hidden = np.tanh(embed.take(asks.ravel(), axis=0) + seen @ p["mix"])
         logits = hidden @ p["out"]
         logits += p["bias"]
+        np.clip(logits, -_LARGEST, _LARGEST, out=logits)
         places = here[:, STEP:].ravel()
         valid = np.flatnonzero((here[:, STEP:] < high).ravel())
         places = places[valid]
-        chosen = logits[valid, classes[places]]
-        np.exp(np.minimum(logits, _LARGEST, out=logits), out=logits)
-        total, begins_word = np.log((logits @ sums)[valid]).T
+        told = ids[places]
+        chosen = logits[valid, tree.classes[told]]
+        total, begins_word = np.log((np.exp(logits, out=logits) @ sums)[valid]).T
         out[places], opens[places] = chosen - total, begins_word - total
-    return out, opens
+        place, nodes, turns = tree.way(told)
+        odds = _turn_odds(model, tree, hidden.take(valid[place], axis=0), nodes, turns)
+        inside[places] = -np.bincount(place, np.log1p(np.exp(-odds)), len(places))
+    return out, inside, opens

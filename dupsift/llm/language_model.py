@@ -1,18 +1,17 @@
 """Scoring documents with a language model trained on the corpus itself.
 
-Words become subword ids of a public vocabulary, and ids fall into classes:
-frequent ones have their own, the others share. A causal attention model
-predicts the class of each token; within its class a token has the share it
-has in all training documents. Known words are easier told as a whole than
-piece by piece, so a word's probability is a fixed mix of three: what the
-attention model gives its tokens; what it gives the class of the first token,
-times the word's share of all training words that begin in that class; and the
-word's share of the text before it.
-
-Training documents are dealt into groups by a hash of their text. Every group
-improves the shared parameters on its own windows, and the results are averaged
-by the number of windows, so how the table is split into tasks has no effect.
-Windows cover the whole of every training document, each within one document.
+Words become subword ids of a public vocabulary. A causal attention model
+reads these ids and predicts the next one: its class first, then the id within
+the class. Known words are easier told as a whole than piece by piece, so a
+word's probability is a fixed mix of three: what the attention model gives its
+ids; what it gives the class of the first id, times the word's share of all
+training words that begin in that class; and the word's share of the text
+before it.
+
+Training documents are dealt into groups by a hash of id and text. Every group
+improves the shared parameters on its own documents, and the results are
+averaged by use, so how the table is split into tasks has no effect. Windows
+cover the whole of every training document, each within one document.
 
 Beside the model, each document gets a smoothed word-frequency score. Counts
 of the most frequent words are sent to all tasks, up to a fixed number; only
@@ -26,8 +25,7 @@ import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,10 +50,11 @@ MEMORY_WEIGHT = 0.1
 SPELLING_WEIGHT = 0.1
 END_CLASS = attention.CLASSES - 1
 ROUNDS = 3
-# Steps that a group takes per round at least, going over its windows again if they are few.
-LEAST_STEPS = 400
-# Words in a training group, about.
-GROUP_WORDS = 1 << 21
+# Steps that a group takes at least, going over its windows again if they are few.
+LEAST_STEPS = 100
+# Words that a group trains on, about, and the most bytes of ids that it takes at once.
+GROUP_WORDS = 1 << 20
+MOST_BYTES = 1 << 25
 GROUP_BYTES = 5 << 20
 
 
@@ -110,20 +109,32 @@ def earlier_in_text(which: np.ndarray, words_at: np.ndarray) -> np.ndarray:
     return earlier / np.maximum(np.arange(len(which)) - words_at[:-1][text], 1)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(hash, word, n)`` over one text column; A-Z are lower-cased."""
+def read_texts(texts: DataFrame, path: str) -> DataFrame:
+    """``(key, ids, words)`` for a table ``(key, text)``: the subword ids of each whole text, and an end.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(lower=True)
+    ``words`` has a text group's distinct words, counted, on the group's first row; A-Z are lower-cased.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, end = WordHasher(lower=True), len(_encoding(path)[1])
         for batch in batches:
-            for _, _, data, offsets in text_groups(batch, 0, GROUP_BYTES):
+            for first, last, data, offsets in text_groups(batch, 1, GROUP_BYTES):
                 group = _Group(hasher, data, offsets)
-                n = np.bincount(group.which, minlength=len(group.hashes))
-                words = pa.array(group.words(), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(group.hashes.view(np.int64)), words, pa.array(n)], ["hash", "word", "n"])
+                found = group.words()
+                n = np.bincount(group.which, minlength=len(found))
+                words = pa.StructArray.from_arrays(
+                    [pa.array(group.hashes.view(np.int64)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(n)], ["hash", "word", "n"]
+                )
+                tokens, _, ends = tokens_in_place(path, group, found)
+                stream = np.insert(tokens, ends[1:], end).astype(np.int32)
+                at = (ends + np.arange(len(ends))) * stream.itemsize
+                ids = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(stream.tobytes())])
+                held = pa.array(np.r_[0, np.full(last - first, len(found))].astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, last - first), ids, pa.ListArray.from_arrays(held, words)], ["key", "ids", "words"]
+                )
 
-    counted = texts.mapInArrow(count, "hash bigint, word string, n bigint")
-    return counted.groupBy("hash", "word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(read, "key bigint, ids binary, words array<struct<hash: bigint, word: string, n: bigint>>")
 
 
 def _frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -141,9 +152,19 @@ def _frequent(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int
     return hashes.view(np.uint64)[order], n[order], least
 
 
-def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each subword id and its log share within the class; the classes' shares, the
-    part of each that begins words, and the number of words beginning in it."""
+class _Ids(NamedTuple):
+    """Subword ids as the attention model numbers them, the most frequent first."""
+
+    numbers: np.ndarray
+    tree: attention.Tree
+    # By class: its share, the part that begins words, and the words that begin in it.
+    shares: np.ndarray
+    opening: np.ndarray
+    begun: np.ndarray
+
+
+def _number_ids(words: DataFrame, path: str, texts: int) -> _Ids:
+    """Number the vocabulary by its counts in ``words``; the id after the last one ends a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, opens = np.zeros((2, len(_encoding(path)[1])), np.int64)
@@ -159,93 +180,95 @@ def _token_classes(words: DataFrame, path: str, texts: int) -> tuple[np.ndarray,
     counted = words.select("word", "n").mapInArrow(count, "id bigint, n bigint, opens bigint")
     for row in counted.groupBy("id").agg(F.sum("n").alias("n"), F.sum("opens").alias("opens")).collect():
         counts[row["id"]], opens[row["id"]] = row["n"], row["opens"]
-    own = END_CLASS - SHARED_CLASSES
-    order, smooth = np.argsort(-counts, kind="stable"), counts + SMOOTHING
-    classes = np.empty(len(counts), np.uint8)
-    classes[order[:own]] = np.arange(own)
-    rest = np.cumsum(smooth[order[own:]])
-    classes[order[own:]] = own + np.minimum(rest / rest[-1] * SHARED_CLASSES, SHARED_CLASSES - 1).astype(np.uint8)
+    own, last = END_CLASS - SHARED_CLASSES, len(counts)
+    order = np.argsort(-counts, kind="stable")
+    numbers = np.empty(last + 1, np.int32)
+    numbers[np.r_[order, last]] = np.arange(last + 1)
+    # An end stands where a word could begin.
+    smooth = np.r_[counts[order], texts] + SMOOTHING
+    rest = np.cumsum(smooth[own:last])
+    shared = own + np.minimum(rest / rest[-1] * SHARED_CLASSES, SHARED_CLASSES - 1).astype(np.int64)
+    classes = np.r_[np.arange(own), shared, END_CLASS]
     totals = np.bincount(classes, smooth, attention.CLASSES)
-    inside = np.log(smooth / totals[classes])
-    begun = np.bincount(classes, opens, attention.CLASSES)
+    begun = np.bincount(classes[:-1], opens[order], attention.CLASSES)
     opening = (begun + SMOOTHING) / (totals + SMOOTHING)
-    # An end stands where a word could begin.
-    totals[END_CLASS], opening[END_CLASS] = texts + SMOOTHING, 1.0
-    return classes, inside, totals / totals.sum(), opening, begun
+    opening[END_CLASS] = 1.0
+    return _Ids(numbers, attention.grow_tree(classes, smooth), totals / totals.sum(), opening, begun)
 
 
-def tokens_in_place(path: str, group: _Group) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokens_in_place(path: str, group: _Group, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Subword ids of all texts of a group, how many each word has, and where each text's ids begin."""
-    ids, begins = encode_words(path, group.words())
+    ids, begins = encode_words(path, words)
     n_ids = np.diff(begins)[group.which]
     flat = np.repeat(begins[group.which] - (np.cumsum(n_ids) - n_ids), n_ids) + np.arange(int(n_ids.sum()))
     return ids[flat], n_ids, np.r_[0, np.cumsum(n_ids)][group.words_at]
 
 
-def cut_windows(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Windows of ``WINDOW`` + 1 classes in which each class of ``stream`` is predicted once.
+def cut_windows(stream: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
+    """Windows of ``WINDOW`` + 1 ids in which each id of ``stream`` is predicted once.
 
-    Text i is ``stream[bounds[i]:bounds[i + 1]]``. No window reaches into another text.
+    Text i is ``stream[bounds[i]:bounds[i + 1]]``. No window reaches into another text:
+    ``end`` stands before each text, and the number after it fills the places behind.
     """
     n = -(-np.diff(bounds) // attention.WINDOW)
     text = np.repeat(np.arange(len(n)), n)
     number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
     here = (bounds[text] + number * attention.WINDOW)[:, None] + np.arange(-1, attention.WINDOW)
     windows = stream.take(here, mode="clip")
-    windows[here < bounds[text, None]] = END_CLASS
-    windows[here >= bounds[text + 1, None]] = attention.NOTHING
+    windows[here < bounds[text, None]] = end
+    windows[here >= bounds[text + 1, None]] = end + 1
     return windows
 
 
-def _training_windows(texts: DataFrame, path: str, classes: np.ndarray) -> DataFrame:
-    """``(key, classes)``: the windows of the whole of each text; equal texts have equal keys."""
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Ids of successive texts of the same group, up to ``MOST_BYTES`` or one text at once."""
+    run, size, last = [], 0, None
+    for batch in batches:
+        for group, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids = ids.as_py()
+            if run and (group != last or size + len(ids) > MOST_BYTES):
+                yield run
+                run, size = [], 0
+            run.append(ids)
+            size, last = size + len(ids), group
+    if run:
+        yield run
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(lower=True)
-        for batch in batches:
-            for first, last, data, offsets in text_groups(batch, 0, GROUP_BYTES):
-                tokens, _, ends = tokens_in_place(path, _Group(hasher, data, offsets))
-                stream = np.insert(shared.value[tokens], ends[1:], END_CLASS)
-                bounds = ends + np.arange(len(ends))
-                windows = cut_windows(stream, bounds)
-                at = np.r_[0, np.cumsum(-(-np.diff(bounds) // attention.WINDOW))] * windows.shape[1]
-                rows = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(windows.tobytes())])
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), rows], ["key", "classes"])
-
-    return texts.select("text", F.xxhash64("text").alias("key")).mapInArrow(cut, "key bigint, classes binary")
-
-
-def _train(windows: DataFrame, class_share: np.ndarray, groups: int) -> np.ndarray:
-    """Parameters after ``ROUNDS`` rounds of passes over each group and averaging."""
-    parameters = attention.start(class_share)
-    grouped = windows.select(F.pmod("key", F.lit(groups)).alias("group"), "key", "classes")
-    dealt = grouped.repartition("group").sortWithinPartitions("group", "key")
-    for number in range(ROUNDS):
-        now, rate = parameters, 0.02 / (1 + 2 * number)
-
-        def improve(batches: Iterator[pa.RecordBatch], now=now, rate=rate, number=number) -> Iterator[pa.RecordBatch]:
-            length = attention.WINDOW + 1
-            rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(2), strict=True))
-            for _, texts in groupby(rows, itemgetter(0)):
-                # Each round takes its part of the windows; together they take all.
-                whole = np.frombuffer(b"".join(classes.as_py() for _, classes in texts), np.uint8)
-                own = whole.reshape(-1, length)[number::ROUNDS]
-                if not (seen := len(own)):
-                    continue
-                here = attention.train(now, own, rate, LEAST_STEPS)
-                slots = pa.array(np.arange(attention.SIZE, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [slots, pa.array(here.astype(np.float64) * seen), pa.array(np.full(attention.SIZE, seen, np.int64))], ["slot", "total", "seen"]
-                )
 
-        sums = dealt.mapInArrow(improve, "slot int, total double, seen bigint").groupBy("slot").agg(
-            (F.sum("total") / F.sum("seen")).alias("mean")
-        )
-        parameters = parameters.copy()
-        for row in sums.collect():
-            parameters[row["slot"]] = row["mean"]
-    return parameters
+def _train(texts: DataFrame, known: _Ids, groups: int) -> attention.Model:
+    """The model after ``ROUNDS`` rounds, each of which takes its part of the texts; together they take all.
+
+    Every group starts from the last round's model. Each row of the result is
+    the groups' mean, weighted by how often they used the row.
+    """
+    context, width = texts.sparkSession.sparkContext, attention.WIDTH
+    model, end = attention.start(known.shares, len(known.numbers)), len(known.numbers) - 1
+    columns = [f"v{i}" for i in range(width)]
+    for number in range(ROUNDS):
+        shared, rate = context.broadcast((model, known)), 0.03 / (1 + 2 * number)
+
+        def improve(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            model, known = shared.value
+            for run in _runs(batches):
+                bounds = np.r_[0, np.cumsum([len(ids) for ids in run])] // 4
+                windows = cut_windows(known.numbers[np.frombuffer(b"".join(run), np.int32)], bounds, end)
+                here, uses = attention.train(model, known.tree, windows, rate, LEAST_STEPS)
+                flat = here.flat.reshape(-1, width)
+                values, uses = np.concatenate([here.rows, flat]), np.r_[uses, np.full(len(flat), len(windows))]
+                used = np.flatnonzero(uses)
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (used, uses[used], *values[used].T.copy())], ["row", "uses", *columns])
+
+        part = texts.where(F.pmod(F.xxhash64("key"), F.lit(ROUNDS)) == number)
+        dealt = part.select(F.pmod("key", F.lit(groups)).alias("group"), "ids", "key").repartition("group").sortWithinPartitions("group", "key")
+        improved = dealt.select("group", "ids").mapInArrow(improve, ", ".join(["row bigint", "uses bigint", *(f"{c} float" for c in columns)]))
+        means = [(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns]
+        # One row for each id and tree node at most.
+        found = improved.groupBy("row").agg(*means).toArrow()
+        values = np.concatenate([model.rows, model.flat.reshape(-1, width)])
+        values[np.array(found.column("row"), np.int64)] = np.stack([np.array(found.column(c), np.float32) for c in columns], axis=1)
+        model = attention.Model(values[len(model.rows) :].ravel(), values[: len(model.rows)])
+        shared.unpersist()
+    return model
 
 
 def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,25 +286,25 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     held_out = F.crc32(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit(""))) % HELD_OUT_OF == 0
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), held_out.alias("held_out"), F.col(f"`{text_col}`").alias("text"))
-    learned = rows.where(~F.col("held_out")).select("text")
-
-    words = reliable(count_words(learned))
-    n_texts = rows.where(~F.col("held_out")).count()
+    # Copies of a text under other ids have other keys, so that they spread over the groups.
+    learned = reliable(read_texts(rows.where(~F.col("held_out")).select(F.xxhash64("id", "text").alias("key"), "text"), path))
+    words = reliable(learned.select(F.inline("words")).groupBy("hash", "word").agg(F.sum("n").alias("n")))
+    n_texts = learned.count()
     totals = words.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     train_tokens = (totals["n"] or 0) + n_texts
     bottom = train_tokens + SMOOTHING * (totals["distinct"] + (n_texts > 0) + 1)
     frequent, frequent_n, least = _frequent(words, SHARED_WORDS)
-    classes, inside, shares, opening, begun = _token_classes(words, path, n_texts)
-    windows = reliable(_training_windows(learned, path, classes))
-    parameters = _train(windows, shares, 1 + train_tokens // GROUP_WORDS)
-    discard(windows)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, frequent_n, classes, inside, opening, begun, parameters))
+    known = _number_ids(words, path, n_texts)
+    model = _train(learned, known, 1 + train_tokens // (GROUP_WORDS * ROUNDS))
+    discard(learned)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, frequent_n, known, model))
 
     def log_share(n):
         return np.log10((n + SMOOTHING) / bottom)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, frequent_n, classes, inside, opening, begun, parameters = shared.value
+        frequent, frequent_n, known, model = shared.value
+        numbers, tree, _, opening, begun = known
         # From the log probability of a class to that of one training word beginning in it.
         one_word = np.log(opening) - np.log(np.maximum(begun, 1))
         hasher = WordHasher(lower=True)
@@ -298,18 +321,17 @@ def score_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
                 rare = ~found[which]
                 rare_at = np.r_[0, np.cumsum(rare)][words_at].astype(np.int32)
                 # Token ids of the whole group: each word's ids in place, an end after each text.
-                tokens, n_ids, ends = tokens_in_place(path, group)
+                tokens, n_ids, ends = tokens_in_place(path, group, group.words())
                 bounds = ends + np.arange(len(words_at))
-                stream = np.insert(classes[tokens], ends[1:], END_CLASS).astype(np.int64)
-                by_class, new_word = attention.score(parameters, stream, bounds, opening)
-                logs = np.insert(inside[tokens], ends[1:], 0.0) + by_class
+                stream = np.insert(numbers[tokens], ends[1:], len(numbers) - 1)
+                by_class, inside, new_word = attention.score(model, tree, stream, bounds, opening)
                 # The stream has one end token for each text before a word's own.
                 begin = np.cumsum(n_ids) - n_ids + np.repeat(np.arange(last - first), np.diff(words_at))
-                sums = np.r_[0.0, np.cumsum(logs)]
+                sums = np.r_[0.0, np.cumsum(by_class + inside, dtype=np.float64)]
                 after = begin + n_ids
                 # All parts take as given that a word begins here; a spelled one has to end as well.
                 spelled = sums[after] - sums[begin] + new_word[after] - new_word[begin]
-                once = by_class[begin] - new_word[begin] + one_word[stream[begin]]
+                once = by_class[begin] - new_word[begin] + one_word[tree.classes[stream[begin]]]
                 memory = earlier_in_text(which, words_at) * MEMORY_WEIGHT
                 spelled += math.log(SPELLING_WEIGHT * (1 - MEMORY_WEIGHT))
                 once += math.log((1 - SPELLING_WEIGHT) * (1 - MEMORY_WEIGHT))

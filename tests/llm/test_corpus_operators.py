@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -96,32 +97,64 @@ def test_longest_overlap_equals_brute_force():
         assert (end - start, agreeing) == max(enough) and sum(same[start:end]) == agreeing
 
 
+def small_tree(ids=90):
+    """Ids in classes of one, then ten ids in each of a few classes, then the end."""
+    classes = np.r_[np.arange(40), 40 + np.arange(ids - 41) // 10, attention_model.CLASSES - 1]
+    return attention_model.grow_tree(classes, 1 + np.arange(ids)[::-1] ** 2)
+
+
+def small_model(pick, ids=90):
+    model = attention_model.start(np.full(attention_model.CLASSES, 1 / attention_model.CLASSES), ids)
+    return attention_model.Model(model.flat.astype(float), model.rows + pick.normal(0, 0.1, model.rows.shape))
+
+
 def test_attention_gradient_matches_differences():
     pick = np.random.default_rng(1)
-    flat = attention_model.start(np.full(attention_model.CLASSES, 1 / attention_model.CLASSES)).astype(np.float64)
-    rows = pick.integers(0, attention_model.CLASSES, (3, attention_model.WINDOW + 1))
-    loss = lambda p: attention_model.gradient(p, rows[:, :-1], rows[:, 1:])
-    gradient = loss(flat)[1]
-    for i in pick.integers(0, attention_model.SIZE, 40):
-        step = np.zeros_like(flat)
-        step[i] = 1e-5
-        slope = (loss(flat + step)[0] - loss(flat - step)[0]) / 2e-5
-        assert abs(slope - gradient[i]) < 1e-5 + 1e-3 * abs(slope)
+    tree, model = small_tree(), small_model(pick)
+    # The number after the last id stands for nothing.
+    windows = pick.integers(0, 91, (3, attention_model.WINDOW + 1))
+    _, flat, used, rows, uses = attention_model.gradient(model, tree, windows)
+    dense = np.zeros_like(model.rows)
+    dense[used] = rows
+    assert uses.sum() >= windows[:, :-1].size
+    for part, gradient in enumerate((flat, dense.ravel())):
+        for i in pick.integers(0, gradient.size, 60):
+            losses = []
+            for step in (1e-5, -1e-5):
+                moved = [v.copy() for v in model]
+                moved[part].reshape(-1)[i] += step
+                losses.append(attention_model.gradient(attention_model.Model(*moved), tree, windows)[0])
+            slope = (losses[0] - losses[1]) / 2e-5
+            assert abs(slope - gradient[i]) < 1e-5 + 1e-3 * abs(slope)
+
+
+def test_probabilities_of_all_next_ids_sum_to_one():
+    pick = np.random.default_rng(4)
+    tree, model = small_tree(), small_model(pick)
+    before = pick.integers(0, 89, 20)
+    # One text for each id that could come next; the end follows it.
+    texts = np.concatenate([[*before, i, 89] for i in range(89)])
+    bounds = np.arange(90) * 22
+    by_class, inside, _ = attention_model.score(model, tree, texts, bounds, np.ones(attention_model.CLASSES))
+    ended, _, _ = attention_model.score(model, tree, np.r_[before, 89], np.array([0, 21]), np.ones(attention_model.CLASSES))
+    unused = np.setdiff1d(np.arange(attention_model.CLASSES), tree.classes)
+    total = np.exp((by_class + inside)[20::22]).sum() + np.exp(ended[-1])
+    assert len(unused) and 0.5 < total < 1
+    for c in np.unique(tree.classes[:89]):
+        assert math.isclose(np.exp(inside[20::22][tree.classes[:89] == c]).sum(), 1, rel_tol=1e-5)
 
 
 def test_scores_see_each_token_once_and_only_the_past():
     pick = np.random.default_rng(2)
-    flat = attention_model.start(np.full(attention_model.CLASSES, 1 / attention_model.CLASSES))
-    end = attention_model.CLASSES - 1
-    first, second = (np.r_[pick.integers(0, end, n), end] for n in (100, 7))
-    opening = np.linspace(0, 1, attention_model.CLASSES)
-    alone, opens = attention_model.score(flat, first, np.array([0, 101]), opening)
-    assert (opens < 0).all()
-    both, _ = attention_model.score(flat, np.r_[second, first], np.array([0, 8, 109]), opening)
-    assert np.allclose(both[8:], alone, atol=1e-5)
+    tree, model = small_tree(), small_model(pick)
+    first, second = (np.r_[pick.integers(0, 89, n), 89] for n in (100, 7))
+    score = lambda ids, bounds: np.stack(attention_model.score(model, tree, ids, np.array(bounds), np.linspace(0, 1, attention_model.CLASSES)))
+    alone = score(first, [0, 101])
+    assert (alone[2] < 0).all()
+    assert np.allclose(score(np.r_[second, first], [0, 8, 109])[:, 8:], alone, atol=1e-5)
     changed = first.copy()
-    changed[60] = (changed[60] + 1) % end
-    assert np.allclose(attention_model.score(flat, changed, np.array([0, 101]), opening)[0][:60], alone[:60], atol=1e-5)
+    changed[60] = (changed[60] + 1) % 89
+    assert np.allclose(score(changed, [0, 101])[:, :60], alone[:, :60], atol=1e-5)
 
 
 def test_share_of_the_text_before_each_word():
@@ -134,17 +167,26 @@ def test_share_of_the_text_before_each_word():
 def test_training_reads_whole_texts_each_on_its_own(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
     texts = ["one two three " * 700, "", None, "four", "five six " * 16]
-    classes = np.arange(1 << 16).astype(np.uint8) % language_model.END_CLASS
-    docs = documents(enumerate(texts)).select("text").coalesce(1)
-    rows = [r["classes"] for r in language_model._training_windows(docs, path, classes).collect()]
-    assert len(rows) == len(texts)
-    windows = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, attention_model.WINDOW + 1)
+    docs = documents(enumerate(texts)).select(F.col("doc_id").cast("bigint").alias("key"), "text").coalesce(1)
+    rows = language_model.read_texts(docs, path).orderBy("key").collect()
+    streams = [np.frombuffer(r["ids"], np.int32) for r in rows]
+    end = max(s.max() for s in streams)
     ids = [language_model.encode_words(path, (t or "").encode().split())[0] for t in texts]
-    told = windows[:, 1:][windows[:, 1:] != attention_model.NOTHING]
-    assert told.tolist() == [c for i in ids for c in [*classes[i], language_model.END_CLASS]]
+    assert [s.tolist() for s in streams] == [[*i, end] for i in ids]
+    counted = Counter({w["word"]: w["n"] for r in rows for w in r["words"]})
+    assert counted == Counter(w for t in texts for w in (t or "").split())
+    windows = language_model.cut_windows(np.concatenate(streams), np.r_[0, np.cumsum([len(s) for s in streams])], end)
+    told = windows[:, 1:][windows[:, 1:] <= end]
+    assert told.tolist() == np.concatenate(streams).tolist()
     # Nothing follows an end within a window but filling.
-    ended = np.cumsum(windows[:, 1:] == language_model.END_CLASS, axis=1)[:, :-1] > 0
-    assert (windows[:, 2:][ended] == attention_model.NOTHING).all()
+    ended = np.cumsum(windows[:, 1:] == end, axis=1)[:, :-1] > 0
+    assert (windows[:, 2:][ended] == end + 1).all()
+
+
+def test_long_groups_train_in_runs(monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_BYTES", 8)
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 0, 0, 1, 1]), pa.array([b"aaaa", b"bbbb", b"cccc", b"d" * 12, b"eeee"])], ["group", "ids"])
+    assert list(language_model._runs([batch])) == [[b"aaaa", b"bbbb"], [b"cccc"], [b"d" * 12], [b"eeee"]]
 
 
 def test_language_model_scores(documents, monkeypatch):
