@@ -139,7 +139,7 @@ def gradient(model: Model, tree: Tree, windows: np.ndarray) -> tuple[float, np.n
     hidden = np.tanh(x + seen @ p["mix"])
     shares = hidden @ p["out"]
     shares += p["bias"]
-    np.exp(np.clip(shares, -_LARGEST, _LARGEST, out=shares), out=shares)
+    np.exp(np.minimum(shares, _LARGEST, out=shares), out=shares)
 
     there = np.flatnonzero(targets <= end)
     told, part = targets[there], kind.type(1 / max(len(there), 1))
@@ -241,7 +241,7 @@ def score(model: Model, tree: Tree, ids: np.ndarray, bounds: np.ndarray, opening
         hidden = np.tanh(embed.take(asks.ravel(), axis=0) + seen @ p["mix"])
         logits = hidden @ p["out"]
         logits += p["bias"]
-        np.clip(logits, -_LARGEST, _LARGEST, out=logits)
+        np.minimum(logits, _LARGEST, out=logits)
         places = here[:, STEP:].ravel()
         valid = np.flatnonzero((here[:, STEP:] < high).ravel())
         places = places[valid]
