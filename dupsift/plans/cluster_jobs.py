@@ -9,6 +9,7 @@ from dupsift.config import JOB
 from dupsift.operators.graph import connected_components, group_clusters
 from dupsift.operators.review import cluster_members, cluster_texts as cluster_texts_op
 from dupsift.operators.lsh import band_keys_from_settings, bucket_stats, key_columns
+from dupsift.operators.merge_levels import strongest_forest
 from dupsift.operators.overlap import text_overlap
 from dupsift.operators.pivots import remove_by_pivots
 from dupsift.operators.similarity import identical_set_groups, pair_jaccard, pairs_in_groups, shingle_sets
@@ -128,12 +129,10 @@ def verified_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold:
     return group_clusters(connected_components(kept))
 
 
-def chain_free_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Documents to remove, each with the smallest staying document that closely resembles it.
+def _close_documents(spark: SparkSession, tables_dir: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Documents with the smallest one of equal shingles, and links ``(src, dst, jaccard)`` between those.
 
-    Close documents share a band and reach ``threshold`` in shingle Jaccard
-    similarity. Documents with equal shingles have the same neighbours, so the
-    smallest of them stands for all.
+    Linked documents share a band and reach ``threshold`` in shingle Jaccard similarity.
     """
     docs = _corpus(spark, tables_dir)
     sets = reliable(shingle_sets(docs, JOB))
@@ -145,13 +144,36 @@ def chain_free_duplicates(spark: SparkSession, tables_dir: str, threshold: float
     sizes = reliable(bucket_stats(bands, JOB.rows).where("size > 1").select(*keys, "size"))
     met = pairs_in_groups(bands.join(sizes, keys), keys, "size")
     pairs = met.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
-    removed = reliable(remove_by_pivots(pair_jaccard(pairs, sets.join(first, "doc_id", "left_semi"), at_least=threshold)))
+    return groups, pair_jaccard(pairs, sets.join(first, "doc_id", "left_semi"), at_least=threshold)
+
+
+def chain_free_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Documents to remove, each with the smallest staying document that closely resembles it.
+
+    Close documents share a band and reach ``threshold`` in shingle Jaccard
+    similarity. Documents with equal shingles have the same neighbours, so the
+    smallest of them stands for all.
+    """
+    groups, links = _close_documents(spark, tables_dir, threshold)
+    removed = reliable(remove_by_pivots(links))
     found = groups.join(removed.withColumnRenamed("doc_id", "rep"), "rep", "left")
     return found.where("kept_id IS NOT NULL OR doc_id != rep").select(
         "doc_id", F.coalesce("kept_id", "rep").alias("kept_id"), F.coalesce("jaccard", F.lit(1.0)).alias("jaccard")
     )
 
 
+def cluster_merge_levels(spark: SparkSession, tables_dir: str, least: float = 0.5) -> DataFrame:
+    """The links ``(src, dst, jaccard)`` at which near-duplicate clusters merge as the threshold falls to ``least``.
+
+    The links of at least some similarity connect exactly the clusters at that
+    threshold, so it can be chosen afterwards. Each link joins two clusters:
+    their number is that of the documents less that of such links.
+    """
+    groups, links = _close_documents(spark, tables_dir, least)
+    copies = groups.where("doc_id != rep").select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"), F.lit(1.0).alias("jaccard"))
+    return strongest_forest(links).unionAll(copies)
+
+
 def host_text_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of hosts that largely hold the same text, such as mirrors."""
     found = text_overlap(_corpus(spark, tables_dir).select("host", "text"), "host")
