@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupsift.operators.graph import connected_components
 from dupsift.session import discard, reliable
 
 
@@ -30,12 +29,12 @@ def strongest_forest(links: DataFrame) -> DataFrame:
     chosen = []
     while not left.isEmpty():
         ends = left.select(F.col("a").alias("group"), "link", "a", "b").unionAll(left.select(F.col("b").alias("group"), "link", "a", "b"))
-        picked = reliable(ends.groupBy("group").agg(F.min(F.struct("link", "a", "b")).alias("_p")).select("_p.*").distinct())
-        merged = connected_components(picked.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        picked = reliable(ends.groupBy("group").agg(F.min(F.struct("link", "a", "b")).alias("_p")).select("group", "_p.*"))
+        merged = _follow(picked.select("group", F.when(F.col("group") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("to")))
         renamed = left
         for end in ("a", "b"):
-            names = merged.select(F.col("node").alias(end), "component")
-            renamed = renamed.join(names, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+            names = merged.select(F.col("group").alias(end), F.col("to").alias("name"))
+            renamed = renamed.join(names, end).withColumn(end, F.col("name")).drop("name")
         following = reliable(_between_groups(renamed))
         discard(left, merged)
         chosen.append(picked)
@@ -43,7 +42,7 @@ def strongest_forest(links: DataFrame) -> DataFrame:
     discard(left)
     if not chosen:
         return links.select("src", "dst", "jaccard").limit(0)
-    forest = reliable(reduce(DataFrame.unionAll, chosen).select("link.src", "link.dst", (-F.col("link.distance")).alias("jaccard")))
+    forest = reliable(reduce(DataFrame.unionAll, chosen).select("link.src", "link.dst", (-F.col("link.distance")).alias("jaccard")).distinct())
     discard(*chosen)
     return forest
 
@@ -52,3 +51,23 @@ def _between_groups(links: DataFrame) -> DataFrame:
     """The strongest link between each two groups."""
     across = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "link")
     return across.groupBy("a", "b").agg(F.min("link").alias("link"))
+
+
+def _follow(choices: DataFrame) -> DataFrame:
+    """Where each group ends up by going from choice to choice, for one choice ``(group, to)`` of each.
+
+    Every way ends at two groups that chose each other; the smaller of them names all.
+    Each round doubles the steps taken.
+    """
+
+    def two_steps(choices: DataFrame) -> DataFrame:
+        return choices.join(choices.select(F.col("group").alias("to"), F.col("to").alias("next")), "to")
+
+    mutual = F.col("next") == F.col("group")
+    ways = reliable(two_steps(choices).select("group", F.when(mutual, F.least("group", "to")).otherwise(F.col("to")).alias("to")))
+    while True:
+        further = reliable(two_steps(ways).select("group", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")))
+        discard(ways)
+        ways = further
+        if ways.where("moved").isEmpty():
+            return ways
