@@ -5,6 +5,9 @@ links tells them all: without its links below some threshold, what still hangs
 together is a cluster at that threshold. The forest is found in rounds. Each
 group of documents picks its strongest link to another group, and the groups
 that are linked this way become one, so their number at least halves.
+
+``merge_levels`` reads the forest per document: when it first shares a cluster
+with a smaller id as the threshold falls, and which id is then the smallest.
 """
 
 from __future__ import annotations
@@ -47,6 +50,44 @@ def strongest_forest(links: DataFrame) -> DataFrame:
     return forest
 
 
+def merge_levels(links: DataFrame) -> DataFrame:
+    """``(doc_id, merged_into, jaccard)`` from links ``(src, dst, jaccard)`` such as those of ``strongest_forest``.
+
+    ``jaccard`` is the highest threshold at which the document shares a cluster
+    with a smaller id, ``merged_into`` the smallest id of that cluster.
+
+    Every link hangs a document on a smaller one. In each round a document keeps
+    its strongest link and hands the others down to the document that it hangs
+    on, and links move on to whatever their lower end hangs on at least as
+    strongly. No threshold's clusters change by this, and it ends when each
+    document has one link, to the smallest id of its cluster at that similarity.
+    """
+    ends = [F.greatest("src", "dst").alias("doc_id"), F.least("src", "dst").alias("to")]
+    # The smallest distance is the strongest link.
+    left = reliable(_strongest(links.where("src != dst").select(*ends, (-F.col("jaccard")).alias("distance"), F.lit(True).alias("moved"))))
+    while not left.where("moved").isEmpty():
+        best = reliable(left.groupBy("doc_id").agg(F.min(F.struct("distance", "to")).alias("_b")).select("doc_id", "_b.*"))
+        handed = left.join(best.toDF("doc_id", "_distance", "_up"), "doc_id").select(
+            F.when(F.col("to") == F.col("_up"), F.col("doc_id")).otherwise(F.greatest("to", "_up")).alias("doc_id"),
+            F.least("to", "_up").alias("to"),
+            "distance",
+            (F.col("to") != F.col("_up")).alias("moved"),
+        )
+        further = F.coalesce(F.col("_distance") <= F.col("distance"), F.lit(False))
+        passed = handed.join(best.toDF("to", "_distance", "_up"), "to", "left").select(
+            "doc_id", F.when(further, F.col("_up")).otherwise(F.col("to")).alias("to"), "distance", (F.col("moved") | further).alias("moved")
+        )
+        following = reliable(_strongest(passed))
+        discard(left, best)
+        left = following
+    return left.select("doc_id", F.col("to").alias("merged_into"), (-F.col("distance")).alias("jaccard"))
+
+
+def _strongest(hung: DataFrame) -> DataFrame:
+    """The strongest link of each document to each smaller one."""
+    return hung.groupBy("doc_id", "to").agg(F.min("distance").alias("distance"), F.max("moved").alias("moved"))
+
+
 def _between_groups(links: DataFrame) -> DataFrame:
     """The strongest link between each two groups."""
     across = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "link")

@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from dupsift.operators.merge_levels import strongest_forest
-from dupsift.plans import cluster_jobs
+from dupsift.operators.merge_levels import merge_levels, strongest_forest
+from dupsift.plans import cluster_jobs, judgment_jobs
 
 SCHEMA = "src long, dst long, jaccard double"
 
@@ -38,10 +38,32 @@ def test_forest_of_no_links_is_empty(spark):
         assert forest.columns == ["src", "dst", "jaccard"] and forest.isEmpty()
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def joined_at(links):
+    """``{id: (smallest id of its cluster, threshold)}`` for the highest threshold at which that is not the id itself."""
+    found = {}
+    for level in sorted({j for _, _, j in links if j}, reverse=True):
+        for cluster in clusters(links, level):
+            for i in cluster - {min(cluster)}:
+                found.setdefault(i, (min(cluster), level))
+    return found
+
+
+def test_levels_name_the_smallest_id_of_the_cluster(spark):
+    pick = random.Random(4)
+    # Made up for the test: random links with ties, and chains of rising and falling similarity.
+    links = [(*pick.sample(range(100), 2), pick.randrange(1, 11) / 10) for _ in range(160)]
+    links += [(200 + i, 201 + i, (i + 1) / 40) for i in range(39)] + [(300 + i, 301 + i, 1 - i / 40) for i in range(39)]
+    links += [(400 + i, 402 + i, 0.9) for i in range(40)] + [(440, 441, 0.3)]
+    frame = spark.createDataFrame(links, SCHEMA)
+    for start in (frame, strongest_forest(frame)):
+        assert {r.doc_id: (r.merged_into, r.jaccard) for r in merge_levels(start).collect()} == joined_at(links)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8])
 def test_merge_levels_of_the_corpus(spark, small, threshold):
-    groups, close = cluster_jobs._close_documents(spark, small, 0.5)
-    links = [tuple(r) for r in close.select("src", "dst", "jaccard").collect()]
-    links += [(r.rep, r.doc_id, 1.0) for r in groups.collect()]
-    levels = [tuple(r) for r in cluster_jobs.cluster_merge_levels(spark, small).collect()]
+    links = [tuple(r) for r in judgment_jobs.shingle_jaccard_candidates(spark, small).collect()]
+    rows = cluster_jobs.cluster_merge_levels(spark, small)
+    assert rows.columns == ["doc_id", "merged_into", "jaccard"]
+    levels = [tuple(r) for r in rows.collect()]
     assert levels and clusters(levels, threshold) == clusters(links, threshold)
+    assert {i: (into, j) for i, into, j in levels} == joined_at(links)

@@ -65,6 +65,15 @@ def test_pair_jaccard_of_empty_sets_is_zero(spark):
     assert got == [(1, 2, 0.0), (1, 3, 0.5)]
 
 
+def test_similarity_from_texts_shuffles_no_shingles(spark):
+    texts = {1: "a b c d e", 2: "A b c d x", 3: "a b c d e a b c d e", 4: "b c", 5: None, 6: "a b c d e"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pairs = spark.createDataFrame(list(itertools.combinations(texts, 2)), "src long, dst long")
+    expected = sorted(map(tuple, pair_jaccard(pairs, shingle_sets(docs)).collect()))
+    assert sorted(map(tuple, similarity.text_jaccard(pairs, docs).collect())) == expected
+    assert "Exchange" not in similarity.text_sets(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exact_join_on_the_corpus(spark, small):
     docs = spark.read.parquet(f"{small}/corpus_docs.parquet")
     sets = {}
