@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 
 from dupsift.config import JOB
+from dupsift.operators import pivots
 from dupsift.operators.cores import core_numbers
 from dupsift.operators.lsh import band_keys_from_settings
 from dupsift.operators.overlap import text_overlap
 from dupsift.operators.pivots import remove_by_pivots
-from dupsift.operators.similarity import shingle_sets
+from dupsift.operators.similarity import array_jaccard, shingle_sets
 from dupsift.plans import cluster_jobs
 from dupsift.plans.dedup import signature_table
 from dupsift.sources.tables import coefficients, read_table
@@ -37,6 +38,33 @@ def test_pivots_equal_the_sequential_rule(spark):
     assert remove_by_pivots(spark.createDataFrame([], "src long, dst long, jaccard double")).count() == 0
 
 
+def test_large_buckets_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pick = random.Random(2)
+    # Made up for the test: 300 near copies of one page in one bucket, and pages of few shared parts in others.
+    sets = {i: set(range(40)) - {pick.randrange(40)} | {1000 + i} for i in range(300)}
+    sets |= {300 + i: set(pick.sample(range(60, 75), 8)) for i in range(100)}
+    buckets = [(i, 0) for i in range(300)] + [(300 + i, 1 + b) for i in range(100) for b in {i % 3, i % 5}]
+    near = defaultdict(dict)
+    for a, x in buckets:
+        for b, y in buckets:
+            jaccard = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if a != b and x == y and jaccard >= 0.5:
+                near[a][b] = jaccard
+    scored = []
+
+    def counted(pairs, arrays, **options):
+        scored.append(pairs.distinct().count())
+        return array_jaccard(pairs, arrays, **options)
+
+    monkeypatch.setattr(pivots, "FIRST_BATCH", 20)
+    monkeypatch.setattr(pivots, "array_jaccard", counted)
+    members = spark.createDataFrame(buckets, "doc_id long, bucket int")
+    arrays = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "doc_id long, s array<long>")
+    found = pivots.remove_in_buckets(members, ["bucket"], arrays, 0.5)
+    assert {r.doc_id: (r.kept_id, r.jaccard) for r in found.collect()} == removed_one_by_one(list(sets), near)
+    assert sum(scored) < 5000  # the first bucket alone has 44,850 pairs
+
+
 def test_chain_free_duplicates_on_the_corpus(spark, small):
     docs = read_table(spark, small, "corpus_docs")
     sets = defaultdict(set)
