@@ -11,7 +11,7 @@ from dupsift.config import JOB, NOTEBOOK, MinHashSettings
 from dupsift.operators.graph import component_sizes, connected_components
 from dupsift.operators.judgments import confusion, judged_pairs, same_cluster
 from dupsift.operators.lsh import band_keys_from_settings, candidate_edges
-from dupsift.operators.similarity import pair_jaccard, shingle_sets
+from dupsift.operators.similarity import text_jaccard
 from dupsift.plans.arrival_jobs import follow_arrivals
 from dupsift.plans.dedup import find_near_duplicates, label_every_document, named_components, signature_table
 from dupsift.session import discard, reliable
@@ -49,9 +49,7 @@ def cluster_cohesion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: exact similarity of its members to the document that deduplication keeps."""
     docs = read_texts(spark, tables_dir, "corpus_docs")
     labels = reliable(find_near_duplicates(docs, coefficients(spark, tables_dir), SKIP_SHORT).labels)
-    clustered = labels.select(F.explode(F.array("node", "component")).alias("doc_id")).distinct()
-    sets = reliable(shingle_sets(docs.join(clustered, "doc_id", "left_semi"), JOB))
-    scored = pair_jaccard(labels, sets, "component", "node")
+    scored = text_jaccard(labels, docs, "component", "node")
     per_cluster = scored.groupBy("component").agg(
         (F.count(F.lit(1)) + 1).alias("size"),
         F.avg("jaccard").alias("mean_jaccard"),
