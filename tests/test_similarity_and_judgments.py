@@ -8,7 +8,7 @@ from dupsift.config import JOB
 from dupsift.operators import judgments as jd
 from dupsift.operators import similarity
 from dupsift.operators.similarity import pair_jaccard, set_similarity_join, shingle_sets
-from dupsift.plans import judgment_jobs
+from dupsift.plans import cluster_jobs, judgment_jobs
 
 
 def _sets(spark, rows):
@@ -74,6 +74,22 @@ def test_similarity_from_texts_shuffles_no_shingles(spark):
     assert "Exchange" not in similarity.text_sets(docs)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_verified_clusters_cut_up_linked_documents_only(spark, small, monkeypatch):
+    cut = []
+
+    def counted(docs, *args):
+        cut.append(docs.count())
+        return text_sets(docs, *args)
+
+    text_sets = similarity.text_sets
+    monkeypatch.setattr(similarity, "text_sets", counted)
+    links = judgment_jobs.shingle_jaccard_candidates(spark, small).where("jaccard >= 0.5").collect()
+    linked = {i for r in links for i in (r.src, r.dst)}
+    clusters = cluster_jobs.verified_duplicate_clusters(spark, small).collect()
+    assert {i for r in clusters for i in (r.component, *r.members)} == linked
+    assert len(cut) == 2 and max(cut) < spark.read.parquet(f"{small}/corpus_docs.parquet").count()
+
+
 def test_exact_join_on_the_corpus(spark, small):
     docs = spark.read.parquet(f"{small}/corpus_docs.parquet")
     sets = {}
