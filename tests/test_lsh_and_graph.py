@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dupsift.config import JOB, auto_band_layout
-from dupsift.operators import graph
+from dupsift.operators import graph, lsh
 from dupsift.operators.lsh import band_key_rows, candidate_edges, lsh_bands, unpack_bands
 
 
@@ -134,3 +134,19 @@ def test_random_trees_converge(spark):
     edges = [(nodes[i], nodes[rng.randrange(i)]) for i in range(1, len(nodes))]
     labels = graph.connected_components(_edges(spark, edges)).collect()
     assert {r.component for r in labels} == {0} and len(labels) == 499
+
+
+def test_edges_of_hot_and_other_buckets(spark, monkeypatch):
+    rows = [(i, 0, 1, 1) for i in range(10, 60)] + [(i, 1, i // 3, 7) for i in range(10, 60)] + [(5, 2, 1, 1)]
+    buckets = {}
+    for doc_id, *key in rows:
+        buckets.setdefault(tuple(key), []).append(doc_id)
+    expected = sorted({(min(ids), i) for ids in buckets.values() for i in ids if i != min(ids)})
+    plain = candidate_edges(_band_rows(spark, rows), 3)
+    assert sorted(map(tuple, plain.collect())) == expected
+    # One shuffle of the band rows finds every bucket's smallest member.
+    plan = plain._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1 and "Join" not in plan
+    monkeypatch.setattr(lsh, "LOOK_EVERY", 1)
+    monkeypatch.setattr(lsh, "HOT_MEMBERS", 20)
+    assert sorted(map(tuple, candidate_edges(_band_rows(spark, rows), 3).collect())) == expected
