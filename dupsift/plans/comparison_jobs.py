@@ -34,12 +34,13 @@ def band_layout_comparison(
     pairs = reliable(judged_pairs(read_table(spark, tables_dir, "pair_judgments"), docs.select("doc_id")))
     found = []
     for bands, rows in layouts:
-        band_rows = reliable(band_keys_from_settings(slots, JOB.with_(bands=bands, rows=rows)))
-        labels = reliable(connected_components(candidate_edges(band_rows, rows)))
+        # Bands are cut from the stored signatures whenever they are read; writing them would take more than the signatures.
+        band_rows = band_keys_from_settings(slots, JOB.with_(bands=bands, rows=rows))
+        labels = connected_components(candidate_edges(band_rows, rows))
         sizes = component_sizes(labels).agg(F.count("size"), F.sum("size"), F.max("size")).first()
         agreement = confusion(same_cluster(pairs, labels)).first()
         found.append((bands, rows, sizes[0], sizes[1] or 0, sizes[2] or 0, agreement.precision, agreement.recall))
-        discard(band_rows, labels)
+        discard(labels)
     return spark.createDataFrame(
         found, "bands int, rows int, clusters long, clustered long, largest long, precision double, recall double"
     )

@@ -42,3 +42,12 @@ def test_the_layout_of_the_job_agrees_with_its_evaluation(spark, small):
     (judged,) = judgment_jobs.judged_pair_evaluation(spark, small).collect()
     assert (row.bands, row.rows, row.precision, row.recall) == (10, 3, judged.precision, judged.recall)
     assert row.clustered >= 2 * row.clusters > 0
+
+
+def test_layouts_are_cut_from_signatures_without_writing_bands(spark, small, monkeypatch):
+    written, write = [], comparison_jobs.reliable
+    monkeypatch.setattr(comparison_jobs, "reliable", lambda rows: written.append(rows.columns) or write(rows))
+    found = comparison_jobs.band_layout_comparison(spark, small, [(16, 2), (10, 3)]).collect()
+    assert [(r.bands, r.rows) for r in found] == [(16, 2), (10, 3)]
+    assert all(r.clustered >= 2 * r.clusters > 0 for r in found)
+    assert not any("band_idx" in columns for columns in written)
