@@ -140,10 +140,13 @@ class IncrementalClusters:
         """Version 0 from the stored corpus (doc_id, host, text, fetched_at)."""
         if self.is_complete(0):
             return 0
-        docs = reliable(document_table(corpus))
-        bands = reliable(self._band_rows(docs))
-        labels = connected_components(candidate_edges(bands, JOB.rows)).withColumnRenamed("node", "doc_id")
-        self._write(self._path(0, "full"), {"versions": self._version_meta(docs), "bands": bands, "labels": labels})
+        docs = document_table(corpus)
+        # The bands are written once, to their place in the state, and read back from there.
+        path = self._path(0, "full/bands")
+        self._band_rows(docs).write.mode("overwrite").parquet(path)
+        edges = candidate_edges(self.spark.read.parquet(path), JOB.rows)
+        labels = connected_components(edges).withColumnRenamed("node", "doc_id")
+        self._write(self._path(0, "full"), {"versions": self._version_meta(docs), "labels": labels})
         self._write(self._path(0, ""), {})
         return 0
 

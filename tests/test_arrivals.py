@@ -13,6 +13,7 @@ from dupsift.operators.minhash import seeded_coefficients
 from dupsift.plans.dedup import find_near_duplicates, label_every_document
 from dupsift.sources.tables import coefficients, read_table
 from dupsift.streaming import arrivals as feed
+from dupsift.streaming import incremental
 from dupsift.streaming.incremental import IncrementalClusters
 
 
@@ -156,3 +157,16 @@ def test_one_changed_document_writes_only_its_clusters(spark, scratch):
     assert {r.doc_id: r.component for r in written["labels"].collect()} == {3: None, 5: 3, 4: None, 21: 4, 22: 4, 23: 4}
     clusters = {r.component: r.members for r in state.clusters().collect()}
     assert clusters == {3: [5], 4: [21, 22, 23]} | {3 * i: [3 * i + 1, 3 * i + 2] for i in range(10) if i not in (1, 7)}
+
+
+def test_first_state_is_written_once_and_holds_no_texts(spark, scratch, monkeypatch):
+    stages, write = [], incremental.reliable
+    monkeypatch.setattr(incremental, "reliable", lambda rows: stages.append(rows.columns) or write(rows))
+    day = datetime(2026, 1, 1)
+    rows = [(i, "h", f"one page of text number {i // 2}", day) for i in range(8)]
+    corpus = spark.createDataFrame(rows, "doc_id long, host string, text string, fetched_at timestamp")
+    state = IncrementalClusters(spark, f"{scratch}/state", seeded_coefficients(32))
+    state.initialise(corpus)
+    assert stages == []
+    assert spark.read.parquet(f"{scratch}/state/v=0/full/bands").count() == 8 * JOB.bands
+    assert {r.doc_id for r in state.clusters().selectExpr("explode(members) AS doc_id").collect()} >= {1, 3, 5, 7}
