@@ -176,12 +176,9 @@ class IncrementalClusters:
             old_bands.join(changed_ids, "doc_id", "left_semi").select(*_KEYS).unionByName(fresh_bands.select(*_KEYS))
         ).distinct()
         touched_keys = reliable(touched_keys).toDF(*_KEYS)
+        # New band rows belong to changed documents, so the old ones name all others in touched buckets.
         in_touched = (
-            bands.join(touched_keys, _KEYS, "left_semi")
-            .select("doc_id")
-            .unionByName(old_bands.join(touched_keys, _KEYS, "left_semi").select("doc_id"))
-            .unionByName(changed_ids)
-            .distinct()
+            old_bands.join(touched_keys, _KEYS, "left_semi").select("doc_id").unionByName(changed_ids).distinct()
         )
         seeds = in_touched.join(label_of, "doc_id", "left").select(
             F.coalesce("component", "doc_id").alias("component")
