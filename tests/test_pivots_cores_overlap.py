@@ -7,7 +7,7 @@ from dupsift.config import JOB
 from dupsift.operators import pivots
 from dupsift.operators.cores import core_numbers
 from dupsift.operators.lsh import band_keys_from_settings
-from dupsift.operators.overlap import text_overlap
+from dupsift.operators.overlap import SLOTS, group_slots, text_overlap
 from dupsift.operators.pivots import remove_by_pivots
 from dupsift.operators.similarity import array_jaccard, shingle_sets
 from dupsift.plans import cluster_jobs
@@ -130,3 +130,18 @@ def test_overlap_of_hosts_is_close_to_the_truth(spark):
     true = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
     assert set(found) == {pair for pair, j in true.items() if j >= 0.2} and len(found) == 3
     assert all(abs(found[pair] - true[pair]) < 0.05 for pair in found)
+
+
+def test_groups_agree_in_as_many_slots_as_they_overlap(spark):
+    shares = []
+    for size in (10, 1000):
+        groups = []
+        for k in range(40):
+            start = 10 * size * k
+            # Two groups that share a third of what either holds.
+            groups += [(2 * k, h) for h in range(start, start + size)]
+            groups += [(2 * k + 1, h) for h in range(start + size // 2, start + size + size // 2)]
+        slots = {r.doc_id: r[1:] for r in group_slots(spark.createDataFrame(groups, "doc_id long, hash long")).collect()}
+        same = [sum(a == b for a, b in zip(slots[2 * k], slots[2 * k + 1], strict=True)) / SLOTS for k in range(40)]
+        shares.append(sum(same) / len(same))
+    assert all(abs(share - 1 / 3) < 0.05 for share in shares)
