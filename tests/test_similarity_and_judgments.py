@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dupsift.config import JOB
 from dupsift.operators import judgments as jd
-from dupsift.operators import similarity
+from dupsift.operators import crowds, similarity
 from dupsift.operators.similarity import pair_jaccard, set_similarity_join, shingle_sets
 from dupsift.plans import cluster_jobs, judgment_jobs
 
@@ -58,6 +58,27 @@ def test_pairs_of_a_hot_group_are_spread_over_many_keys(spark, monkeypatch):
     assert "_i#" in join and "_j#" in join
 
 
+def _crowds():
+    """Two templates with edited copies, exact copies, and documents that share little."""
+    pages = set(range(40)), set(range(30, 80))
+    rows = {100 * k + i: page - {min(page) + i} | {1000 + 100 * k + i} for k, page in enumerate(pages) for i in range(30)}
+    rows |= {300 + i: set(pages[0]) for i in range(12)} | {400 + i: {0, 1, 35, 5000 + i} for i in range(10)}
+    return rows | {500: {7, 8, 9}, 501: {7, 8, 9}, 502: {7, 8}}
+
+
+def test_crowds_are_compared_in_blocks_without_listing_their_pairs(spark, monkeypatch):
+    rows, listed = _crowds(), []
+    monkeypatch.setattr(similarity, "LOOK_EVERY", 1)
+    monkeypatch.setattr(crowds, "BLOCK_DOCUMENTS", 7)
+    plain = similarity.not_seated
+    monkeypatch.setattr(similarity, "not_seated", lambda pairs, seats: listed.append(pairs.count()) or plain(pairs, seats))
+    for t in (0.5, 0.8):
+        found = [((r.src, r.dst), r.jaccard) for r in set_similarity_join(_sets(spark, rows), t).collect()]
+        assert len(found) == len(dict(found)) and dict(found) == _brute(rows, t)
+    # Nearly all of the thousand similar pairs stand in a crowd.
+    assert max(listed) < len(_brute(rows, 0.8)) / 10
+
+
 def test_pair_jaccard_of_empty_sets_is_zero(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "src bigint, dst bigint")
     sets = _sets(spark, {1: {5, 6}, 3: {6}})
