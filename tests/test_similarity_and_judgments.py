@@ -134,6 +134,19 @@ def test_approximate_pairs_recall_and_floor(spark, medium):
         assert len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.5
 
 
+def test_approximate_pairs_of_a_template_are_not_listed_first(spark, scratch, monkeypatch):
+    # Made-up pages of one template that differ in their last word.
+    page, listed = " ".join(f"word{i}" for i in range(60)), []
+    rows = [(i, f"{page} name{i}") for i in range(40)] + [(50, "some other text"), (51, "some other text")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/corpus_docs.parquet")
+    monkeypatch.setattr(similarity, "LOOK_EVERY", 1)
+    plain = similarity.not_seated
+    monkeypatch.setattr(similarity, "not_seated", lambda pairs, seats: listed.append(pairs.count()) or plain(pairs, seats))
+    found = [tuple(r) for r in judgment_jobs.similar_pairs_approx(spark, scratch).collect()]
+    assert sorted(found) == [*itertools.combinations(range(40), 2), (50, 51)]
+    assert len(listed) == 1 and listed[0] < len(found) / 4
+
+
 def test_bounded_estimate(spark, medium):
     docs = spark.read.parquet(f"{medium}/corpus_docs.parquet")
     sets = {}
