@@ -4,6 +4,7 @@ import json
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,6 +18,7 @@ from dupsift.llm.decontamination import find_contamination, longest_overlap, rem
 from dupsift.llm.mixing import mix_sources
 from dupsift.llm.repeated_spans import multikey_order, remove_repeated_spans
 from dupsift.llm.tool_calls import format_tool_calls
+from dupsift.llm.word_hashes import WordHasher, word_bounds
 
 
 def prose(pick, n, vocabulary=5000):
@@ -183,6 +185,31 @@ def test_training_reads_whole_texts_each_on_its_own(documents):
     assert (windows[:, 2:][ended] == end + 1).all()
 
 
+def test_word_hashes_of_long_texts_need_little_memory():
+    # Made-up words, one of them longer than the stretches that are hashed at once.
+    words = [f"w{i * i}" for i in range(300_000)] + ["x" * 500_000, "w4"]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    starts, _ = word_bounds(data, np.array([0, len(data)]))
+    hasher = WordHasher(lower=True)
+    tracemalloc.start()
+    hashes = hasher(data, starts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(data)
+    assert len(np.unique(hashes)) == len(words) - 1 and hashes[-1] == hashes[2]
+
+
+def test_ids_of_a_word_do_not_depend_on_its_neighbours():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY)
+    # Wide and no-break spaces do not part words.
+    words = [w.encode() for w in ("a\u3000", "\u3000", "\u3000b", "\xa0", "\xa0\xa0c", "plain", "don't", "\x1c", "x\x85")]
+    ids, begins = language_model.encode_words(path, words)
+    alone = [language_model.encode_words(path, [w])[0].tolist() for w in words]
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == alone
+    keys = language_model.word_keys(np.r_[ids, ids], np.r_[begins[:-1], begins[:-1] + len(ids)])
+    assert len(np.unique(keys)) == len(words) and (keys[: len(words)] == keys[len(words) :]).all()
+
+
 def test_long_groups_train_in_runs(monkeypatch):
     monkeypatch.setattr(language_model, "MOST_BYTES", 8)
     batch = pa.RecordBatch.from_arrays([pa.array([0, 0, 0, 1, 1]), pa.array([b"aaaa", b"bbbb", b"cccc", b"d" * 12, b"eeee"])], ["group", "ids"])
